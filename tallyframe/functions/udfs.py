@@ -6,10 +6,16 @@ Python.  A pandas UDF moves whole column batches through Arrow instead of one ro
 
 from __future__ import annotations
 
+import sys
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+# Functions of this module run inside Python workers; ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pandas_udf(DoubleType())
 def square(values: pd.Series) -> pd.Series:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_per_key
-from tallyframe.plans import market
 from tallyframe.session import fresh_location, read_table
 from tallyframe.tables.versioned import VersionedTable
 
@@ -231,14 +230,6 @@ def order_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def order_customers_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """A versioned table holding the current orders joined to current customers."""
-    rows = market.order_customers(
-        read_table(spark, folder, "mp_orders"), read_table(spark, folder, "mp_customers")
-    )
-    return VersionedTable.from_rows(spark, fresh_location(spark, "versioned", "order_customers"), rows)
-
-
 def drop_month_and_state(table: VersionedTable) -> DataFrame:
     """Drop ``year_month`` and ``customer_state`` from the order-customer table."""
     table.drop_columns("year_month", "customer_state")

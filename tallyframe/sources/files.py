@@ -67,6 +67,9 @@ MULTILINE_CSV_OPTIONS = {
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    # An unquoted empty field is NULL and a quoted one the empty string: the parser gives
+    # NULL for any field equal to nullValue, so nullValue is a character text never holds.
+    "nullValue": "\u0000",
 }
 
 
