@@ -31,6 +31,26 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> Dat
     return spark.table(name)
 
 
+STAGING_NAMESPACE = "tallyframe_staging"
+
+
+def stage_bucketed(
+    spark: SparkSession, df: DataFrame, column: str, buckets: int, root: str
+) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``column`` in a new folder under ``root`` and
+    read it back.
+
+    This materializes intermediate rows (cutting the lineage, like a checkpoint), and the
+    read-back declares its hash partitioning on ``column``, so later aggregations and
+    windows keyed on it run without another shuffle.
+    """
+    create_namespace(spark, STAGING_NAMESPACE)
+    name = f"{STAGING_NAMESPACE}.stage_{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, column).option("path", folder).saveAsTable(name)
+    return spark.table(name)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists; no error when it does not."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
