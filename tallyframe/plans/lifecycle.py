@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_per_key
+from tallyframe.plans import market
 from tallyframe.session import fresh_location, read_table
 from tallyframe.tables.versioned import VersionedTable
 
@@ -211,6 +212,23 @@ def order_year_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def type_stored_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored orders with typed times and a purchase month, replacing the
+    schema (version 1); version 0 keeps the text columns."""
+    table = _stored(spark, folder, "mp_orders")
+    typed = market.typed_orders(table.read())
+    table.overwrite(typed, overwrite_schema=True)
+    return table.read()
+
+
+def replace_lines_with_kept_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Create-or-replace the stored order lines from a query over the same table: one
+    line per order, product, seller and shipping limit."""
+    table = _stored(spark, folder, "mp_order_items")
+    table.replace(market.kept_lines(table.read()))
+    return table.read()
+
+
 def order_status_upsert(table: VersionedTable, exported: DataFrame) -> int:
     """Upsert exported order states: the latest export per order wins, and a state older
     than the stored one never replaces it."""

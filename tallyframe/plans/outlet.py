@@ -118,6 +118,16 @@ def with_type1_flag(stock: DataFrame, word: str = "Type1") -> DataFrame:
     return stock.withColumn("type1_flag", F.array_contains(F.split("outlet_type", " "), word))
 
 
+def outlet_type_words(stock: DataFrame) -> DataFrame:
+    """One row per space-separated word of each row's outlet type, with its position;
+    a NULL outlet type gives no rows."""
+    return stock.select(
+        "item_identifier",
+        "outlet_identifier",
+        F.posexplode(F.split("outlet_type", " ")).alias("position", "word"),
+    )
+
+
 def with_run_date(stock: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """``curr_date``: the run date in the session time zone, or a supplied as-of date."""
     stamp = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
@@ -233,6 +243,7 @@ item_type_upper_job = _job(item_type_upper)
 first_word_of_outlet_type_job = _job(first_word_of_outlet_type)
 with_type1_flag_job = _job(with_type1_flag)
 with_run_date_job = _job(with_run_date)
+outlet_type_words_job = _job(outlet_type_words)
 price_by_type_and_size_job = _job(price_by_type_and_size)
 mean_price_pivot_job = _job(mean_price_pivot)
 heaviest_first_job = _job(heaviest_first)
@@ -353,4 +364,11 @@ RUNNING_PRICE_BY_TYPE_SQL = (
     "SELECT *, SUM(item_mrp) OVER (ORDER BY item_type NULLS FIRST) AS cum_mrp FROM outlet_stock"
 )
 WITH_TOTAL_PRICE_SQL = "SELECT *, SUM(item_mrp) OVER () AS total_mrp FROM outlet_stock"
+OUTLET_TYPE_WORDS_SQL = """
+SELECT item_identifier, outlet_identifier, CAST(w.pos - 1 AS INTEGER) AS position, w.word
+FROM outlet_stock,
+     LATERAL (SELECT unnest(string_split(outlet_type, ' ')) AS word,
+                     generate_subscripts(string_split(outlet_type, ' '), 1) AS pos) AS w
+WHERE outlet_type IS NOT NULL
+"""
 LOW_FAT_SQL = "SELECT * FROM outlet_stock WHERE item_fat_content = 'Low Fat'"

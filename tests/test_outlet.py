@@ -32,6 +32,7 @@ CASES = [
     (outlet.running_price_by_type_job, outlet.RUNNING_PRICE_BY_TYPE_SQL, False),
     (outlet.with_total_price_job, outlet.WITH_TOTAL_PRICE_SQL, False),
     (outlet.low_fat_via_sql_job, outlet.LOW_FAT_SQL, False),
+    (outlet.outlet_type_words_job, outlet.OUTLET_TYPE_WORDS_SQL, False),
 ]
 
 

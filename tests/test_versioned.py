@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.operators.changes import MergeConflict, delete_where, merge_rows, update_where
-from tallyframe.plans import customers, lifecycle
+from tallyframe.plans import customers, lifecycle, market
 from tallyframe.session import fresh_location, read_table
 from tallyframe.tables.versioned import VersionedTable, VersionError
 from tests.conftest import assert_same_rows, duck_rows
@@ -167,3 +167,8 @@ def test_customer_dimensions(request, spark, folder_name):
     assert_same_rows(customers.dimension_upsert_job(spark, folder), duck_rows(folder, customers.DIMENSION_UPSERT_SQL))
     assert_same_rows(customers.scd2_job(spark, folder), duck_rows(folder, customers.SCD2_SQL))
     assert_same_rows(customers.spend_profile_job(spark, folder), duck_rows(folder, customers.SPEND_PROFILE_SQL), ordered=True)
+
+
+def test_schema_replacing_rewrites(spark, sf001):
+    assert_same_rows(lifecycle.type_stored_orders_job(spark, sf001), duck_rows(sf001, market.ORDER_TIMESTAMPS_SQL))
+    assert_same_rows(lifecycle.replace_lines_with_kept_job(spark, sf001), duck_rows(sf001, market.ITEM_DEDUP_SQL))
