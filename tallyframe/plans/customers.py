@@ -10,9 +10,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators import windows
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.session import fresh_location, read_table
 from tallyframe.tables.versioned import VersionedTable
@@ -67,15 +68,17 @@ def dimension_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def address_history(exports: DataFrame) -> DataFrame:
     """One row per distinct (customer_id, updated_at) version with its validity range.
 
-    Exact repeats collapse in a map-side aggregation first; the window then only sees the
-    distinct versions of each customer.
+    Exact repeats collapse in a map-side aggregation first.  Each version's end is the next
+    version's start, found by ``next_in_group`` (a global numbering and a join on the
+    number), so a customer with very many versions is not handled by one task.
     """
     versions = latest_per_key(exports, ["customer_id", "updated_at"])
-    by_customer = Window.partitionBy("customer_id").orderBy("updated_at")
-    end = F.lead("updated_at").over(by_customer)
-    return versions.select(
+    ended = windows.next_in_group(
+        versions, ["customer_id"], [("updated_at", True)], "updated_at", name="end_date"
+    )
+    return ended.select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
-        "customer_state", F.col("updated_at").alias("start_date"), end.alias("end_date"),
+        "customer_state", F.col("updated_at").alias("start_date"), "end_date",
     ).withColumn("active_status", F.when(F.col("end_date").isNull(), "Y").otherwise("N"))
 
 
