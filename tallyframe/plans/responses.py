@@ -28,23 +28,22 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
 
 
 def with_outcome(replies: DataFrame) -> DataFrame:
-    """Each distinct reply with ``outcome``: accepted, bad_status or bad_body."""
-    ok_body = F.coalesce(payloads.is_json_object("body"), F.lit(False))
+    """Each distinct reply with its parsed body ``v`` and ``outcome``: accepted,
+    bad_status or bad_body.  The body is parsed once, here."""
+    v = F.col("v")
+    ok_body = v.isNotNull() & F.coalesce(F.col("body").rlike(r"^\s*\{"), F.lit(False))
     outcome = (
         F.when(F.col("status_code") != 200, "bad_status")
         .when(~ok_body, "bad_body")
         .otherwise("accepted")
     )
-    return distinct_replies(replies).withColumn("outcome", outcome)
+    parsed = distinct_replies(replies).withColumn("v", payloads.parsed("body"))
+    return parsed.withColumn("outcome", outcome)
 
 
 def accepted(replies: DataFrame) -> DataFrame:
     """Accepted replies as ``(response_id, v)`` with the parsed body."""
-    return (
-        with_outcome(replies)
-        .filter(F.col("outcome") == "accepted")
-        .select("response_id", payloads.parsed("body").alias("v"))
-    )
+    return with_outcome(replies).filter(F.col("outcome") == "accepted").select("response_id", "v")
 
 
 def status_split(replies: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def array_body_rows(replies: DataFrame) -> DataFrame:
 
 def ingest_report(replies: DataFrame) -> DataFrame:
     """Per distinct reply: status, outcome and how many summary and country rows it gave."""
-    v = payloads.parsed("body")
+    v = F.col("v")
     ok = F.col("outcome") == "accepted"
     return with_outcome(replies).select(
         "response_id",
@@ -126,7 +125,7 @@ def ingest(spark: SparkSession, replies: DataFrame, root: str) -> DataFrame:
     replacing its earlier contents (a rerun adds no rows); return the per-reply report."""
     store_table(spark, summary_rows(replies), "api_summary_rows", root)
     store_table(spark, raw_rows(replies), "api_country_rows", root)
-    quarantine = with_outcome(replies).filter(F.col("outcome") != "accepted")
+    quarantine = with_outcome(replies).filter(F.col("outcome") != "accepted").drop("v")
     store_table(spark, quarantine, "api_quarantine", root)
     return ingest_report(replies)
 
