@@ -21,7 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.session import shared_root
 from tallyframe.sources.typing import infer_types, typed_columns
+from tallyframe.tables.catalog import stage
 
 # Functions of this module run inside Python workers; ship them by value so executors
 # need not have the package installed.
@@ -63,7 +65,8 @@ def zip_csv_records(spark: SparkSession, folder: str, pattern: str = "*.zip") ->
 
 def read_zip_csv(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
     """One typed row per CSV record of every member of every archive in ``folder``."""
-    records = zip_csv_records(spark, folder, pattern)
+    # decoded once; the header, type-inference and final passes read the staged rows
+    records = stage(spark, zip_csv_records(spark, folder, pattern), shared_root(spark))
     headers = [r.cells for r in records.filter(F.col("line") == 0).select("cells").distinct().collect()]
     if len(headers) != 1:
         raise ValueError(f"archive members disagree on their header: {headers}")

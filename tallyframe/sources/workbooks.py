@@ -25,7 +25,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.session import shared_root
 from tallyframe.sources.typing import infer_types, safe_names, typed_columns
+from tallyframe.tables.catalog import stage
 
 # Functions of this module run inside Python workers; ship them by value so executors
 # need not have the package installed.
@@ -153,7 +155,8 @@ def read_workbooks(
     With ``clean_names`` every space in a header name becomes an underscore; names that then
     collide are an error.
     """
-    records = workbook_records(spark, folder, sheet)
+    # decoded once; the header, type-inference and final passes read the staged rows
+    records = stage(spark, workbook_records(spark, folder, sheet), shared_root(spark))
     first = records.groupBy("path").agg(F.min("row").alias("row"))
     header_rows = records.join(first, ["path", "row"]).select("cells").distinct().collect()
     if len(header_rows) != 1:

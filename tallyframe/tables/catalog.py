@@ -31,6 +31,15 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> Dat
     return spark.table(name)
 
 
+def stage(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under ``root`` and read it back, so
+    several later passes read the written rows instead of recomputing them (and the
+    lineage is cut)."""
+    folder = f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 STAGING_NAMESPACE = "tallyframe_staging"
 
 
