@@ -180,6 +180,10 @@ class VersionedTable:
             "properties",
         ).orderBy(F.col("version").desc())
 
+    def segment_count(self) -> int:
+        """Number of data folders that make up the current version."""
+        return len(self._latest().paths or [])
+
     def properties(self) -> dict[str, str]:
         return dict(self._latest().properties or {})
 
