@@ -254,18 +254,25 @@ class VersionedTable:
             *[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)]
         )
 
-    def append(self, df: DataFrame, by_name: bool = True) -> int:
+    def append(
+        self, df: DataFrame, by_name: bool = True, parameters: Mapping[str, str] | None = None
+    ) -> int:
         """Add rows, matching columns by name (absent ones NULL, unknown ones an error) or
-        by position (the column count must match)."""
+        by position (the column count must match).  ``parameters`` are recorded in the
+        history row."""
         rows = self._aligned(df, by_name)
         current = self._latest()
         path, count = self._write(rows)
         schema = T.StructType.fromJson(json.loads(current.schema_json))
         return self._commit(
             "WRITE", list(current.paths or []) + [path], schema, current.row_count + count,
-            {"mode": "Append"},
+            {"mode": "Append", **(parameters or {})},
         )
 
+    def last_parameters(self) -> dict[str, str]:
+        """Parameters recorded by the latest commit."""
+        return dict(self._latest().parameters or {})
+
     def insert_values(self, rows: Sequence[tuple]) -> int:
         """Append literal rows given in column order."""
         return self.append(self.spark.createDataFrame(list(rows), self.schema()), by_name=True)
