@@ -1,8 +1,8 @@
 """Where jobs read their inputs and keep what they write.
 
 Inputs are folders of Parquet tables, one ``<name>.parquet`` per table.  Everything a job
-stores (catalog tables, versioned tables, stream progress, checkpoints) lives under one
-shared root: the folder the cluster names in ``spark.checkpoint.dir``.  When a session has
+stores (catalog tables, versioned tables, staged intermediate rows, stream progress) lives
+under one shared root: the folder the cluster names in ``spark.checkpoint.dir``.  When a session has
 no such setting (a laptop, a test), the root falls back to a folder inside the SQL
 warehouse directory, which on a cluster is shared storage as well.
 """
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables, stream progress and checkpoints."""
+    """The shared folder for stored tables, staged rows and stream progress."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -28,13 +28,6 @@ def shared_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/_tallyframe"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: keep the cluster's setting, else use the root."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def fresh_location(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder under the shared root, for one run of a job."""
     return "/".join([shared_root(spark), *parts, uuid.uuid4().hex])

@@ -67,6 +67,8 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.clock = clock or _system_clock
+        # committed history rows never change, so each is read at most once per handle
+        self._cache: dict[int, Row] = {}
 
     # --- creation and lookup ----------------------------------------------------------
 
@@ -124,17 +126,36 @@ class VersionedTable:
     def _entries(self) -> DataFrame:
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self._history_dir()}/*")
 
+    def _committed(self, version: int) -> bool:
+        p, fs = self._fs_path(f"{self._history_dir()}/{version:020d}/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def _listed_versions(self) -> list[int]:
+        p, fs = self._fs_path(self._history_dir())
+        if not fs.exists(p):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def _read_version(self, version: int) -> Row:
+        if version not in self._cache:
+            folder = f"{self._history_dir()}/{version:020d}"
+            self._cache[version] = self.spark.read.schema(HISTORY_SCHEMA).parquet(folder).first()
+        return self._cache[version]
+
     def _latest(self) -> Row:
-        rows = self._entries().orderBy(F.col("version").desc()).limit(1).collect()
-        if not rows:
-            raise VersionError(f"no table at {self.location}")
-        return rows[0]
+        """The newest committed history row, found by listing the history folder."""
+        for version in reversed(self._listed_versions()):
+            if version in self._cache or self._committed(version):
+                return self._read_version(version)
+        raise VersionError(f"no table at {self.location}")
 
     def _entry(self, version: int) -> Row:
-        rows = self._entries().filter(F.col("version") == version).collect()
-        if not rows:
+        if version in self._cache:
+            return self._cache[version]
+        if version < 0 or not self._committed(version):
             raise VersionError(f"version {version} does not exist")
-        return rows[0]
+        return self._read_version(version)
 
     @property
     def version(self) -> int:
