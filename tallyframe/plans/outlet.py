@@ -203,7 +203,9 @@ def with_total_price(stock: DataFrame) -> DataFrame:
 LOW_FAT_SQL_TEMPLATE = "SELECT * FROM {view} WHERE item_fat_content = 'Low Fat'"
 
 
-def low_fat_via_sql(spark: SparkSession, stock: DataFrame, view: str = "outlet_stock") -> DataFrame:
+def low_fat_via_sql(
+    spark: SparkSession, stock: DataFrame, view: str = "outlet_stock_low_fat_source"
+) -> DataFrame:
     """Register the stock under a session name and select its low-fat rows in SQL."""
     register_view(stock, view, replace=True)
     return spark.sql(LOW_FAT_SQL_TEMPLATE.format(view=view))

@@ -19,11 +19,18 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` with the current namespace when it has none, so statements on it can never
+    reach a session temp view of the same name."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def store_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Replace catalog table ``name`` (``table`` or ``namespace.table``) with ``df``'s rows.
 
     Returns the table as read back through its name.
     """
+    name = qualified(spark, name)
     folder = f"{root.rstrip('/')}/tables/{name.replace('.', '/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
@@ -62,7 +69,7 @@ def stage_bucketed(
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists; no error when it does not."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified(spark, name))}")
 
 
 def create_namespace(spark: SparkSession, name: str) -> None:

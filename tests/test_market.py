@@ -108,7 +108,7 @@ def test_ingest_rerun_replaces_tables(spark, sf001):
     first = {r.table_name: r.row_count for r in market.ingest_job(spark, sf001).collect()}
     second = {r.table_name: r.row_count for r in market.ingest_job(spark, sf001).collect()}
     assert first == second
-    assert spark.table("mp_geo").count() == first["mp_geo"]
+    assert spark.table(f"{spark.catalog.currentDatabase()}.mp_geo").count() == first["mp_geo"]
 
 
 def test_ingest_from_csv_exports(spark, sf001, tmp_path):

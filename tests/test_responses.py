@@ -77,8 +77,9 @@ def test_flattening_matches_model(request, spark, folder_name):
                             _num(e.get("orders"), "bigint"), _revenue(e.get("revenue")), _num(e.get("returns"), "bigint")))
     assert_same_rows(responses.raw_rows_job(spark, folder), raw)
     assert_same_rows(responses.ingest_job(spark, folder), report)
-    assert spark.table("api_country_rows").count() == len(raw)
-    assert spark.table("api_quarantine").count() == sum(1 for r in report if r[2] != "accepted")
+    db = spark.catalog.currentDatabase()
+    assert spark.table(f"{db}.api_country_rows").count() == len(raw)
+    assert spark.table(f"{db}.api_quarantine").count() == sum(1 for r in report if r[2] != "accepted")
     split = [(rid, status, status == 200) for rid, status, *_ in report]
     assert_same_rows(responses.status_split_job(spark, folder), split)
 
