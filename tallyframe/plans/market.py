@@ -46,14 +46,23 @@ EXACT_SUM = "decimal(38,10)"
 # --- building blocks ---------------------------------------------------------------------
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """The latest exported state of each order."""
-    return latest_per_key(orders, ["order_id"])
+def _narrowed(df: DataFrame, keys: list[str], columns) -> DataFrame:
+    # Rows equal in key and updated_at are copies, so projecting before picking the latest
+    # state gives the same values while shuffling only the needed columns.
+    if columns is None:
+        return df
+    wanted = keys + ["updated_at"] + [c for c in columns if c not in keys and c != "updated_at"]
+    return df.select(*wanted)
 
 
-def current_customers(customers: DataFrame) -> DataFrame:
-    """The latest record of each customer id."""
-    return latest_per_key(customers, ["customer_id"])
+def current_orders(orders: DataFrame, columns=None) -> DataFrame:
+    """The latest exported state of each order (optionally only some columns)."""
+    return latest_per_key(_narrowed(orders, ["order_id"], columns), ["order_id"])
+
+
+def current_customers(customers: DataFrame, columns=None) -> DataFrame:
+    """The latest record of each customer id (optionally only some columns)."""
+    return latest_per_key(_narrowed(customers, ["customer_id"], columns), ["customer_id"])
 
 
 def typed_orders(orders: DataFrame) -> DataFrame:
@@ -91,8 +100,10 @@ def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Person and purchase month of each current order (not deduplicated further)."""
-    person = current_customers(customers).select("customer_id", "customer_unique_id")
-    months = current_orders(orders).select(
+    person = current_customers(customers, ["customer_unique_id"]).select(
+        "customer_id", "customer_unique_id"
+    )
+    months = current_orders(orders, ["customer_id", "order_purchase_timestamp"]).select(
         "customer_id", year_month(wallclock_from_text("order_purchase_timestamp")).alias("year_month")
     )
     return months.join(person, "customer_id", "left").select("customer_unique_id", "year_month")
@@ -126,7 +137,11 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _delivered(orders: DataFrame) -> DataFrame:
-    return current_orders(orders).filter(
+    needed = [
+        "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ]
+    return current_orders(orders, needed).filter(
         F.lower(F.trim("order_status")) == F.lit("delivered")
     )
 
@@ -226,9 +241,11 @@ def kpis(
 
 def order_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``order_id`` → ``customer_unique_id`` for current orders of known customers."""
-    person = current_customers(customers).select("customer_id", "customer_unique_id")
+    person = current_customers(customers, ["customer_unique_id"]).select(
+        "customer_id", "customer_unique_id"
+    )
     return (
-        current_orders(orders)
+        current_orders(orders, ["customer_id"])
         .select("order_id", "customer_id")
         .join(person, "customer_id")
         .select("order_id", "customer_unique_id")
