@@ -47,9 +47,6 @@ def stage(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-STAGING_NAMESPACE = "tallyframe_staging"
-
-
 def stage_bucketed(
     spark: SparkSession, df: DataFrame, column: str, buckets: int, root: str
 ) -> DataFrame:
@@ -58,13 +55,16 @@ def stage_bucketed(
 
     This materializes intermediate rows (cutting the lineage, like a checkpoint), and the
     read-back declares its hash partitioning on ``column``, so later aggregations and
-    windows keyed on it run without another shuffle.
+    windows keyed on it run without another shuffle.  The catalog entry is only needed to
+    carry the bucketing to the reader, so it is dropped once the read is resolved (the
+    table is external: its files stay).
     """
-    create_namespace(spark, STAGING_NAMESPACE)
-    name = f"{STAGING_NAMESPACE}.stage_{uuid.uuid4().hex}"
+    name = qualified(spark, f"tallyframe_stage_{uuid.uuid4().hex}")
     folder = f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"
     df.write.format("parquet").bucketBy(buckets, column).option("path", folder).saveAsTable(name)
-    return spark.table(name)
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {_quote(name)}")
+    return staged
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
