@@ -2,19 +2,22 @@
 
 Layout under a table's location:
 
-* ``data/<version>-<id>/`` - the Parquet output of one write; never modified afterwards.
+* ``data/<id>/`` - the Parquet files of one write; never modified afterwards.
 * ``_history/<version>/`` - one history row per version: when it was committed, the
-  operation, the data folders that make up the version, its schema, its properties and its
+  operation, the data files that make up the version, its schema, its properties and its
   row count.
 
-A change first writes its data folder and then its history row, so a version becomes
+A change first writes its data files and then its history row, so a version becomes
 visible only once its data is complete: a failed or interrupted step leaves the previous
 version current, and a job may read the table it is replacing.  Writing a history folder
-that already exists fails, so two writers cannot both commit the same version.  Appends
-write only the new rows and extend the list of folders; restore reuses the folders of the
-old version; other changes write a full new snapshot.  This is deliberately simple: one
-writer at a time, and a row change rewrites the table.  Table formats with a transaction
-log avoid the rewrite; none is assumed here.
+that already exists fails, so two writers cannot both commit the same version.
+
+Versions list files, so changes rewrite only what they touch: an append adds its files;
+delete and update first find the files holding rows that match the predicate (a scan with
+the predicate pushed down, reading each row's file path) and rewrite only those; a merge
+rewrites only the files holding target rows whose keys occur in the source; restore reuses
+the old version's files.  Schema changes and overwrites write a new snapshot.  One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
@@ -98,8 +101,8 @@ class VersionedTable:
         table = cls(spark, location, clock)
         if table.exists():
             raise VersionError(f"a table already exists at {location}")
-        path, count = table._write(df)
-        table._commit("CREATE TABLE AS SELECT", [path], df.schema, count,
+        files, count = table._write(df)
+        table._commit("CREATE TABLE AS SELECT", files, df.schema, count,
                       properties=dict(properties or {}))
         return table
 
@@ -119,6 +122,11 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified_location(self) -> str:
+        """The location as a fully qualified URI (the form data file paths are kept in)."""
+        p, fs = self._fs_path(self.location)
+        return fs.makeQualified(p).toString().rstrip("/")
+
     def exists(self) -> bool:
         p, fs = self._fs_path(self._history_dir())
         return bool(fs.exists(p))
@@ -202,8 +210,8 @@ class VersionedTable:
         ).orderBy(F.col("version").desc())
 
     def segment_count(self) -> int:
-        """Number of data folders that make up the current version."""
-        return len(self._latest().paths or [])
+        """Number of writes (data folders) whose files make up the current version."""
+        return len({path.rsplit("/", 1)[0] for path in self._latest().paths or []})
 
     def properties(self) -> dict[str, str]:
         return dict(self._latest().properties or {})
@@ -218,10 +226,21 @@ class VersionedTable:
 
     # --- committing ---------------------------------------------------------------------
 
-    def _write(self, df: DataFrame) -> tuple[str, int]:
-        path = f"{self.location}/data/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.schema(df.schema).parquet(path).count()
+    def _write(self, df: DataFrame) -> tuple[list[str], int]:
+        """Write rows to a new data folder; return its Parquet files and their row count."""
+        folder = f"{self.location}/data/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        p, fs = self._fs_path(folder)
+        files = sorted(
+            st.getPath().toString()
+            for st in fs.listStatus(p)
+            if st.isFile() and st.getPath().getName().endswith(".parquet")
+        )
+        return files, self._count(files, df.schema)
+
+    def _count(self, files: Sequence[str], schema: T.StructType) -> int:
+        # a count over Parquet files reads only their footers
+        return self.spark.read.schema(schema).parquet(*files).count() if files else 0
 
     def _commit(
         self,
@@ -248,8 +267,41 @@ class VersionedTable:
         return version
 
     def _publish(self, operation: str, df: DataFrame, parameters=None) -> int:
-        path, count = self._write(df)
-        return self._commit(operation, [path], df.schema, count, parameters)
+        files, count = self._write(df)
+        return self._commit(operation, files, df.schema, count, parameters)
+
+    def _touched_files(self, rows_with_file: DataFrame) -> set[str]:
+        """Names of the data files behind ``rows_with_file`` (which carries ``_file``)."""
+        names = rows_with_file.select(
+            F.element_at(F.split("_file", "/"), -1).alias("name")
+        ).distinct()
+        return {r.name for r in names.collect()}
+
+    def _rewrite(self, operation: str, touched: set[str], change, parameters) -> int:
+        """Commit a version in which the files named in ``touched`` are replaced by
+        ``change(rows of those files)`` and every other file is kept as it is."""
+        entry = self._latest()
+        schema = T.StructType.fromJson(json.loads(entry.schema_json))
+        files = list(entry.paths or [])
+        hit = [f for f in files if f.rsplit("/", 1)[-1] in touched]
+        kept = [f for f in files if f.rsplit("/", 1)[-1] not in touched]
+        old = (
+            self.spark.read.schema(schema).parquet(*hit) if hit
+            else self.spark.createDataFrame([], schema)
+        )
+        new_files, added = self._write(change(old))
+        removed = self._count(hit, schema)
+        return self._commit(
+            operation, kept + new_files, schema, entry.row_count - removed + added, parameters
+        )
+
+    def _rows_with_file(self) -> DataFrame | None:
+        entry = self._latest()
+        if not entry.paths:
+            return None
+        schema = T.StructType.fromJson(json.loads(entry.schema_json))
+        rows = self.spark.read.schema(schema).parquet(*entry.paths)
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
 
     # --- changes ------------------------------------------------------------------------
 
@@ -283,10 +335,10 @@ class VersionedTable:
         history row."""
         rows = self._aligned(df, by_name)
         current = self._latest()
-        path, count = self._write(rows)
+        files, count = self._write(rows)
         schema = T.StructType.fromJson(json.loads(current.schema_json))
         return self._commit(
-            "WRITE", list(current.paths or []) + [path], schema, current.row_count + count,
+            "WRITE", list(current.paths or []) + files, schema, current.row_count + count,
             {"mode": "Append", **(parameters or {})},
         )
 
@@ -337,15 +389,25 @@ class VersionedTable:
         return self._commit("CREATE OR REPLACE TABLE", [], struct, 0)
 
     def delete(self, condition: Column) -> int:
-        """Delete rows where ``condition`` is true (NULL keeps the row)."""
-        return self._publish(
-            "DELETE", delete_where(self.read(), condition), {"predicate": str(condition)}
+        """Delete rows where ``condition`` is true (NULL keeps the row); only files holding
+        such rows are rewritten."""
+        rows = self._rows_with_file()
+        hit = set() if rows is None else self._touched_files(
+            rows.filter(F.coalesce(condition, F.lit(False)))
+        )
+        return self._rewrite(
+            "DELETE", hit, lambda old: delete_where(old, condition), {"predicate": str(condition)}
         )
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> int:
-        """``SET column = expression`` on rows where ``condition`` is true."""
-        return self._publish(
-            "UPDATE", update_where(self.read(), condition, assignments),
+        """``SET column = expression`` on rows where ``condition`` is true; only files
+        holding such rows are rewritten."""
+        rows = self._rows_with_file()
+        hit = set() if rows is None else self._touched_files(
+            rows.filter(F.coalesce(condition, F.lit(False)))
+        )
+        return self._rewrite(
+            "UPDATE", hit, lambda old: update_where(old, condition, assignments),
             {"predicate": str(condition)},
         )
 
@@ -358,9 +420,27 @@ class VersionedTable:
         matched_if=None,
         null_safe: bool = False,
     ) -> int:
-        """Upsert ``source`` on ``keys`` (see ``operators.changes.merge_rows``)."""
-        rows = merge_rows(self.read(), source, keys, update, insert, matched_if, null_safe)
-        return self._publish("MERGE", rows, {"keys": ",".join(keys)})
+        """Upsert ``source`` on ``keys`` (see ``operators.changes.merge_rows``).
+
+        Only files holding target rows whose keys occur in the source are rewritten; the
+        rewrite also receives the inserted rows.
+        """
+        keys = list(keys)
+        rows = self._rows_with_file()
+        hit: set[str] = set()
+        if rows is not None:
+            src = source.select(*keys).distinct()
+            tgt = rows.select(*keys, "_file")
+            if null_safe:
+                cond = [tgt[k].eqNullSafe(src[k]) for k in keys]
+                hit = self._touched_files(tgt.join(src, cond, "left_semi"))
+            else:
+                hit = self._touched_files(tgt.join(src, keys, "left_semi"))
+
+        def change(old: DataFrame) -> DataFrame:
+            return merge_rows(old, source, keys, update, insert, matched_if, null_safe)
+
+        return self._rewrite("MERGE", hit, change, {"keys": ",".join(keys)})
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again, as a new version that reuses its data."""
@@ -407,10 +487,10 @@ class VersionedTable:
     def expired_paths(
         self, retention: dt.timedelta = dt.timedelta(days=7), now: dt.datetime | None = None
     ) -> DataFrame:
-        """Data folders that no retained version needs.
+        """Data files that no retained version needs.
 
         A version is retained while it is current or was superseded less than ``retention``
-        before ``now``; a folder is expired when only non-retained versions name it.
+        before ``now``; a file is expired when only non-retained versions name it.
         """
         cutoff = _micros(now or self.clock()) - int(retention.total_seconds() * 1_000_000)
         entries = self._entries()
@@ -424,7 +504,7 @@ class VersionedTable:
         )
         named = flagged.select(F.explode("paths").alias("path"), "kept")
         keep = named.filter("kept").select("path").distinct()
-        prefix = f"{self.location}/data/"
+        prefix = f"{self.qualified_location()}/data/"
         return (
             named.select("path").distinct()
             .join(keep, "path", "left_anti")
@@ -437,11 +517,11 @@ class VersionedTable:
         now: dt.datetime | None = None,
         dry_run: bool = False,
     ) -> list[str]:
-        """Delete expired data folders (or only list them with ``dry_run``).  Current rows
+        """Delete expired data files (or only list them with ``dry_run``).  Current rows
         are unchanged and no version is added."""
         paths = [r.path for r in self.expired_paths(retention, now).collect()]
         if not dry_run:
             for path in paths:
                 p, fs = self._fs_path(path)
-                fs.delete(p, True)
+                fs.delete(p, False)
         return paths

@@ -172,3 +172,23 @@ def test_customer_dimensions(request, spark, folder_name):
 def test_schema_replacing_rewrites(spark, sf001):
     assert_same_rows(lifecycle.type_stored_orders_job(spark, sf001), duck_rows(sf001, market.ORDER_TIMESTAMPS_SQL))
     assert_same_rows(lifecycle.replace_lines_with_kept_job(spark, sf001), duck_rows(sf001, market.ITEM_DEDUP_SQL))
+
+
+def test_changes_rewrite_only_touched_files(spark):
+    table = VersionedTable.create(spark, fresh_location(spark, "test", "files"), "id int, v string")
+    for start in (0, 100, 200, 300):
+        table.append(spark.createDataFrame([(i, "x") for i in range(start, start + 10)], "id int, v string").coalesce(1))
+    before = set(table._latest().paths)
+    assert len(before) == 4
+    table.delete(F.col("id") == 105)
+    after_delete = set(table._latest().paths)
+    assert len(before & after_delete) == 3
+    assert table.read().count() == 39
+    table.merge(spark.createDataFrame([(203, "y"), (999, "new")], "id int, v string"), ["id"])
+    after_merge = set(table._latest().paths)
+    assert len(after_delete & after_merge) == len(after_delete) - 1
+    got = {r.id: r.v for r in table.read().collect()}
+    assert got[203] == "y" and got[999] == "new" and 105 not in got and len(got) == 40
+    assert table._latest().row_count == 40
+    table.update(F.col("id") == 12345, {"v": F.lit("z")})
+    assert set(table._latest().paths) == after_merge
