@@ -277,12 +277,17 @@ class VersionedTable:
         ).distinct()
         return {r.name for r in names.collect()}
 
-    def _rewrite(self, operation: str, touched: set[str], change, parameters) -> int:
+    def _rewrite(
+        self, operation: str, touched: set[str], change, parameters, adds_rows: bool = False
+    ) -> int:
         """Commit a version in which the files named in ``touched`` are replaced by
-        ``change(rows of those files)`` and every other file is kept as it is."""
+        ``change(rows of those files)`` and every other file is kept as it is.  When no
+        file is touched and the change cannot add rows, the version keeps all files."""
         entry = self._latest()
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
         files = list(entry.paths or [])
+        if not touched and not adds_rows:
+            return self._commit(operation, files, schema, entry.row_count, parameters)
         hit = [f for f in files if f.rsplit("/", 1)[-1] in touched]
         kept = [f for f in files if f.rsplit("/", 1)[-1] not in touched]
         old = (
@@ -440,7 +445,7 @@ class VersionedTable:
         def change(old: DataFrame) -> DataFrame:
             return merge_rows(old, source, keys, update, insert, matched_if, null_safe)
 
-        return self._rewrite("MERGE", hit, change, {"keys": ",".join(keys)})
+        return self._rewrite("MERGE", hit, change, {"keys": ",".join(keys)}, adds_rows=True)
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again, as a new version that reuses its data."""
