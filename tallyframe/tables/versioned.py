@@ -3,14 +3,15 @@
 Layout under a table's location:
 
 * ``data/<id>/`` - the Parquet files of one write; never modified afterwards.
-* ``_history/<version>/`` - one history row per version: when it was committed, the
+* ``_history/<version>-<id>/`` - one history row per version: when it was committed, the
   operation, the data files that make up the version, its schema, its properties and its
-  row count.
+  row count.  Only folders whose write completed (``_SUCCESS``) count.
 
 A change first writes its data files and then its history row, so a version becomes
 visible only once its data is complete: a failed or interrupted step leaves the previous
-version current, and a job may read the table it is replacing.  Writing a history folder
-that already exists fails, so two writers cannot both commit the same version.
+version current (a half-written history folder is ignored and does not block the next
+attempt), and a job may read the table it is replacing.  When two writers commit the same
+version, the first completed folder in name order wins and the other commit fails.
 
 Versions list files, so changes rewrite only what they touch: an append adds its files;
 delete and update first find the files holding rows that match the predicate (a scan with
@@ -128,42 +129,68 @@ class VersionedTable:
         return fs.makeQualified(p).toString().rstrip("/")
 
     def exists(self) -> bool:
-        p, fs = self._fs_path(self._history_dir())
-        return bool(fs.exists(p))
-
-    def _entries(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self._history_dir()}/*")
-
-    def _committed(self, version: int) -> bool:
-        p, fs = self._fs_path(f"{self._history_dir()}/{version:020d}/_SUCCESS")
-        return bool(fs.exists(p))
+        return any(
+            self._committed_folder(v, names) is not None
+            for v, names in self._history_folders().items()
+        )
 
-    def _listed_versions(self) -> list[int]:
+    def _history_folders(self) -> dict[int, list[str]]:
+        """History folder names per version, committed or not."""
         p, fs = self._fs_path(self._history_dir())
         if not fs.exists(p):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(p)]
-        return sorted(int(n) for n in names if n.isdigit())
+            return {}
+        folders: dict[int, list[str]] = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            head = name.split("-", 1)[0]
+            if status.isDirectory() and head.isdigit():
+                folders.setdefault(int(head), []).append(name)
+        return folders
+
+    def _committed_folder(self, version: int, names: list[str] | None = None) -> str | None:
+        """The winning completed history folder of ``version``, if any."""
+        if names is None:
+            names = self._history_folders().get(version, [])
+        for name in sorted(names):
+            p, fs = self._fs_path(f"{self._history_dir()}/{name}/_SUCCESS")
+            if fs.exists(p):
+                return name
+        return None
+
+    def _entries(self) -> DataFrame:
+        folders = [
+            f"{self._history_dir()}/{name}"
+            for v, names in sorted(self._history_folders().items())
+            if (name := self._committed_folder(v, names)) is not None
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
 
-    def _read_version(self, version: int) -> Row:
+    def _read_version(self, version: int, name: str) -> Row:
         if version not in self._cache:
-            folder = f"{self._history_dir()}/{version:020d}"
+            folder = f"{self._history_dir()}/{name}"
             self._cache[version] = self.spark.read.schema(HISTORY_SCHEMA).parquet(folder).first()
         return self._cache[version]
 
     def _latest(self) -> Row:
         """The newest committed history row, found by listing the history folder."""
-        for version in reversed(self._listed_versions()):
-            if version in self._cache or self._committed(version):
-                return self._read_version(version)
+        folders = self._history_folders()
+        for version in sorted(folders, reverse=True):
+            if version in self._cache:
+                return self._cache[version]
+            name = self._committed_folder(version, folders[version])
+            if name is not None:
+                return self._read_version(version, name)
         raise VersionError(f"no table at {self.location}")
 
     def _entry(self, version: int) -> Row:
         if version in self._cache:
             return self._cache[version]
-        if version < 0 or not self._committed(version):
+        name = self._committed_folder(version) if version >= 0 else None
+        if name is None:
             raise VersionError(f"version {version} does not exist")
-        return self._read_version(version)
+        return self._read_version(version, name)
 
     @property
     def version(self) -> int:
@@ -263,7 +290,10 @@ class VersionedTable:
             dict(properties or {}), row_count,
         )
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
-        entry.write.mode("errorifexists").parquet(f"{self._history_dir()}/{version:020d}")
+        name = f"{version:020d}-{uuid.uuid4().hex}"
+        entry.write.mode("errorifexists").parquet(f"{self._history_dir()}/{name}")
+        if self._committed_folder(version) != name:
+            raise VersionError(f"another writer committed version {version} first")
         return version
 
     def _publish(self, operation: str, df: DataFrame, parameters=None) -> int:

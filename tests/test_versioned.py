@@ -192,3 +192,15 @@ def test_changes_rewrite_only_touched_files(spark):
     assert table._latest().row_count == 40
     table.update(F.col("id") == 12345, {"v": F.lit("z")})
     assert set(table._latest().paths) == after_merge
+
+
+def test_half_written_history_does_not_block_commits(spark, sf0001):
+    menu = read_table(spark, sf0001, "dine_menu")
+    table = VersionedTable.from_rows(spark, fresh_location(spark, "test", "orphan"), menu)
+    # an interrupted commit of version 1: its folder exists but its write never completed
+    orphan = f"{table.location}/_history/{1:020d}-interrupted"
+    menu.limit(0).write.parquet(orphan + "/_temporary/0")
+    assert table.version == 0
+    table.delete(F.col("product_id") < 0)
+    assert table.version == 1
+    assert [r.version for r in table.history().collect()] == [1, 0]
