@@ -98,6 +98,7 @@ def score(model: PipelineModel, churn: DataFrame) -> DataFrame:
 
 
 def model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on training customers, save the model, and score the held-out customers."""
     churn = read_table(spark, folder, "telco_churn")
     model = train(churn)
     model.write().save(fresh_location(spark, "models", "churn"))
@@ -105,6 +106,7 @@ def model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_parts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row's id pieces, and the list of piece arrays of all rows of that id."""
     return id_parts(read_table(spark, folder, "telco_churn"))
 
 

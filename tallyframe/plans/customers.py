@@ -60,6 +60,7 @@ def upsert_dimension(
 
 
 def dimension_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the type 1 dimension by merging export batches in time order."""
     exports = read_table(spark, folder, "mp_customers")
     table = upsert_dimension(spark, fresh_location(spark, "versioned", "customer_dim"), exports)
     return table.read()
@@ -83,6 +84,7 @@ def address_history(exports: DataFrame) -> DataFrame:
 
 
 def scd2_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct (customer_id, updated_at) version with its validity range."""
     table = VersionedTable.create(
         spark, fresh_location(spark, "versioned", "customer_scd2"), SCD2_SCHEMA
     )
@@ -108,6 +110,7 @@ def spend_profile(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def spend_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total order value per customer with the market segment; non-buyers left out."""
     return spend_profile(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"))
 
 

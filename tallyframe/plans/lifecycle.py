@@ -94,6 +94,7 @@ def _scenario(spark: SparkSession, folder: str, last_step: int = 6, clock=None)
 
 
 def lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per version: operation, row count and the sum of ids (NULL when empty)."""
     return version_summary(_scenario(spark, folder))
 
 
@@ -108,6 +109,7 @@ def as_of_version_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_of_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scenario with hourly commits, read as of 03:30: the rows of version 3."""
     table = _scenario(spark, folder, clock=hourly_clock())
     return table.read(timestamp=CLOCK_BASE + dt.timedelta(hours=3, minutes=30))
 
@@ -239,6 +241,7 @@ def order_status_upsert(table: VersionedTable, exported: DataFrame) -> int:
 
 
 def order_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all exported order states into a new current-order table."""
     orders = read_table(spark, folder, "mp_orders")
     table = VersionedTable.create(
         spark, fresh_location(spark, "versioned", "current_orders"), orders.schema

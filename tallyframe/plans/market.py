@@ -406,6 +406,7 @@ def ingest_csv_exports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def order_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five order time texts as ``timestamp_ntz`` plus the purchase ``year_month``."""
     typed = typed_orders(_t(spark, folder, "mp_orders")).select(
         "order_id", "customer_id", "order_status", *ORDER_TIMES, "updated_at", "year_month"
     )
@@ -413,49 +414,59 @@ def order_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One order line per order, product, seller and shipping limit."""
     return store_table(
         spark, kept_lines(_t(spark, folder, "mp_order_items")), "mp_order_items", shared_root(spark)
     )
 
 
 def item_costs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines with ``tot_cost = quantity * price + freight_value``."""
     return store_table(
         spark, line_costs(_t(spark, folder, "mp_order_items")), "mp_order_items", shared_root(spark)
     )
 
 
 def item_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept line with its current, typed order (left join on ``order_id``)."""
     wide = item_orders(_t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_orders"))
     return store_table(spark, wide, "mp_item_orders", shared_root(spark))
 
 
 def order_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current, typed order with its customer's current record (left join)."""
     wide = order_customers(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_customers"))
     return store_table(spark, wide, "mp_order_customers", shared_root(spark))
 
 
 def customer_months_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Person and purchase month of each current order (not deduplicated further)."""
     rows = customer_months(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_customers"))
     return store_table(spark, rows, "mp_customer_months", shared_root(spark))
 
 
 def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-order cohort that orders again in each later month."""
     return cohort_retention(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_customers"))
 
 
 def delivery_delays_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month: delivered orders, mean delivery days and late deliveries."""
     return delivery_delays(_t(spark, folder, "mp_orders"))
 
 
 def seller_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, revenue and freight per seller, with the seller's city and state."""
     return seller_revenue(_t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_sellers"))
 
 
 def category_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct products and revenue per product category (NULL: unknown)."""
     return category_revenue(_t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_products"))
 
 
 def kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight headline totals in one row."""
     return kpis(
         *[_t(spark, folder, n) for n in
           ["mp_order_items", "mp_products", "mp_customers", "mp_sellers", "mp_geo", "mp_payments"]]
@@ -463,14 +474,17 @@ def kpis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people ordering per purchase month (HyperLogLog++ sketches)."""
     return approx_monthly_customers(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_customers"))
 
 
 def approx_delivery_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per purchase month."""
     return approx_delivery_quantiles(_t(spark, folder, "mp_orders"))
 
 
 def approx_seller_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines (exact) and estimated distinct buying people per seller."""
     return approx_seller_buyers(
         _t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_orders"),
         _t(spark, folder, "mp_customers"),
@@ -478,34 +492,42 @@ def approx_seller_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_week_after_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase date and the date ``days`` later, per exported order row."""
     return purchase_week_after(_t(spark, folder, "mp_orders"))
 
 
 def days_early_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated minus delivered date in days (negative when late), per exported row."""
     return days_early(_t(spark, folder, "mp_orders"))
 
 
 def orders_without_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported order rows whose order has no line at all."""
     return orders_without_lines(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_order_items"))
 
 
 def lines_with_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with its catalogue id and category, unmatched lines kept."""
     return lines_with_category(_t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_products"))
 
 
 def sellers_with_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Right join of lines to listed sellers: every pair, plus sellers without lines."""
     return sellers_with_lines(_t(spark, folder, "mp_order_items"), _t(spark, folder, "mp_sellers"))
 
 
 def distinct_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation points without whole-row duplicates."""
     return distinct_points(_t(spark, folder, "mp_geo"))
 
 
 def payment_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment numbered 1..n by order id and sequence over the whole table."""
     return payment_numbers(_t(spark, folder, "mp_payments"))
 
 
 def payment_running_total_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of payment value by order id and sequence over the whole table."""
     return payment_running_total(_t(spark, folder, "mp_payments"))
 
 

@@ -138,22 +138,27 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct reply with its status and whether it was accepted (status 200)."""
     return status_split(_replies(spark, folder))
 
 
 def summary_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per entry of each accepted reply's ``summaryStats`` object."""
     return summary_rows(_replies(spark, folder))
 
 
 def region_pick_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly one labelled row per accepted reply and chosen region, NULL when missing."""
     return region_pick(_replies(spark, folder))
 
 
 def raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of each accepted reply's ``rawData`` array, with its position."""
     return raw_rows(_replies(spark, folder))
 
 
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store summary, country and quarantine tables; report each reply's outcome."""
     return ingest(spark, _replies(spark, folder), shared_root(spark))
 
 

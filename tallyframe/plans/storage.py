@@ -77,19 +77,23 @@ def _stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_error_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock as headerless CSV; a second write to the folder is refused."""
     return csv_error_mode(spark, _stock(spark, folder), fresh_location(spark, "sinks", "csv"))
 
 
 def csv_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock as headerless CSV and append it again: every row comes back twice."""
     return csv_append_mode(spark, _stock(spark, folder), fresh_location(spark, "sinks", "csv"))
 
 
 def csv_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock as CSV, then overwrite the folder with its Dairy rows only."""
     stock = _stock(spark, folder)
     return csv_overwrite_mode(spark, stock, _dairy(stock), fresh_location(spark, "sinks", "csv"))
 
 
 def csv_ignore_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the Dairy rows as CSV; writing all stock there in ignore mode does nothing."""
     stock = _stock(spark, folder)
     return csv_ignore_mode(spark, _dairy(stock), stock, fresh_location(spark, "sinks", "csv"))
 
