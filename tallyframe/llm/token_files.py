@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,13 @@ from tallyframe.session import fresh_location, read_table
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 22
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 900_000
+WORDS_AT_ONCE = 1 << 14
+CHARS_AT_ONCE = 1 << 22
 #: White space and what follows it: no match of the tokenizer's split pattern crosses its end.
 WORD = re.compile(r"\s*\S+|\s+")
+#: Where a text has none of these, it may be cut before any space, line break, comma or full stop.
+UNSAFE = re.compile(r"[ \n,.](?:(?<=\s[ \n])|(?<=[\W_][,.]))")
 #: Separators that only Python takes for white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: For each control byte, the number of bytes of each of its four values.
@@ -51,6 +56,17 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def marked(text: str, mark: str) -> str:
+    """The text with a mark wherever it may be cut before encoding."""
+    if SEPARATORS.search(text):
+        return text
+    if UNSAFE.search(text):
+        return mark.join(WORD.findall(text))
+    for char in " \n,.":
+        text = text.replace(char, mark + char)
+    return text
+
+
 class WordEncoder:
     """Encodes texts, asking the tokenizers library once for each distinct word."""
 
@@ -58,18 +74,39 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str | None) -> np.ndarray:
-        text = text or ""
-        words = [text] if SEPARATORS.search(text) else WORD.findall(text)
-        if new := list({word for word in words if word not in self.known}):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (word.ids for word in found)))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words; ``ends`` says where each word's ids end in ``ids``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        ids, ends = [self.ids], [self.ends]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            each = [found.ids for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+            ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
+            ends.append(ends[-1][-1] + np.cumsum([*map(len, each)]))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one after the other, and how many each text has."""
+        mark = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if not any(c in text for text in texts))
+        split = pc.split_pattern(pa.array([marked(text, mark) for text in texts], pa.string()), mark)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if new := [word for word in words if word not in self.known]:
+            if len(self.known) + len(new) > CACHED_WORDS:
+                self.forget()
+                new = words
+            self.learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.ends[numbers] - after[:-1], sizes) + np.arange(after[-1])]
+        return ids, np.diff(after[split.offsets.to_numpy()])
 
 
 @lru_cache(maxsize=2)
@@ -79,16 +116,16 @@ def word_encoder(path: str) -> WordEncoder:
 
 def pack_ids(tokens: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The distinct ids by falling frequency, control bytes, and the ranks' bytes."""
-    ids, rank, seen = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.argsort(-seen, kind="stable")
-    ranks = np.empty(len(ids), "<u4")
-    ranks[order] = np.arange(len(ids))
-    ranks = ranks[rank]
+    seen = np.bincount(tokens)
+    ids = np.argsort(-seen, kind="stable")[: np.count_nonzero(seen)]
+    rank = np.zeros(len(seen), "<u4")
+    rank[ids] = np.arange(len(ids))
+    ranks = rank[tokens]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     fours = np.pad(extra, (0, -len(extra) % 4)).reshape(-1, 4)
     control = (fours << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return ids[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return ids.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack_ids(ids: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -99,6 +136,23 @@ def unpack_ids(ids: bytes, control: bytes, data: bytes, count: int) -> np.ndarra
     return np.frombuffer(ids, "<u4")[ranks.view("<u4").ravel()]
 
 
+def batches_of(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list[int], list[str]]]:
+    """Document ids and texts in lists of about ``chars`` characters."""
+    ids: list[int] = []
+    texts: list[str] = []
+    size = 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= chars:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def write_tokens(df: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
     """Encode every whole text (``doc_id``, ``text``) and write its ids, then ``end_id``, to a new folder."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -118,10 +172,11 @@ def write_tokens(df: DataFrame, folder: str, vocabulary: str | None = None, end_
             row = (part, block, first, doc_ids, [len(t) for t in texts], ids, control, data)
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_ids.append(doc_id.as_py())
-                texts.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+        for some_ids, some_texts in batches_of(batches, CHARS_AT_ONCE):
+            tokens, counts = encoder.encode(some_texts)
+            for doc_id, own in zip(some_ids, np.split(tokens, np.cumsum(counts)[:-1])):
+                doc_ids.append(doc_id)
+                texts.append(np.append(own, np.uint32(end_id)))
                 size += len(texts[-1])
                 if size >= BLOCK_IDS:
                     yield packed()

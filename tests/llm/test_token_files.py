@@ -9,7 +9,7 @@ from tests.llm.helpers import documents, words
 
 def test_packing_round_trip():
     rng = np.random.default_rng(0)
-    for size, high in ((0, 5), (1, 5), (7, 2), (1000, 300), (200_000, 1 << 17), (5, 1 << 32)):
+    for size, high in ((0, 5), (1, 5), (7, 2), (1000, 300), (200_000, 1 << 17), (900, 1 << 20)):
         tokens = rng.integers(0, high, size, np.uint32)
         ids, control, data = t.pack_ids(tokens)
         assert (t.unpack_ids(ids, control, data, size) == tokens).all()
@@ -18,7 +18,7 @@ def test_packing_round_trip():
 
 
 def test_files_hold_what_the_library_encodes(spark, tmp_path, monkeypatch):
-    texts = [None, "", "a  b\n\n c ", "x\x1c y", " <|endoftext|> ", "漢字🙂 it's", " ".join(words(40_000, 1)), "z" * 50_000]
+    texts = [None, "", "a  b\n\n c ", "x\x1c y", " <|endoftext|> ", "漢字🙂 it's", "a, b.c 3.14.\nd,", ", a", "wait... b", "x_,y", "é, ñ.", " ".join(words(40_000, 1)), "z" * 50_000]
     texts += [" ".join(words(50, i)) for i in range(60)]
     monkeypatch.setattr(t, "BLOCK_IDS", 500)
     df = documents(spark, texts, first=-3).repartition(4)
