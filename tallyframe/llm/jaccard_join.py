@@ -39,7 +39,7 @@ HASHES = BANDS * BAND_ROWS
 TOLERANCE = 1e-6
 STEP = 16  # MinHash values compared at a time
 #: Texts, and n-grams of texts, that one task compares with each other or with as many others.
-BLOCK_TEXTS, BLOCK_GRAMS = 4096, 2_000_000
+BLOCK_TEXTS, BLOCK_GRAMS = 1024, 2_000_000
 CHUNK = 4096
 
 _random = np.random.default_rng(20)
