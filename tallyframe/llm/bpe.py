@@ -89,7 +89,8 @@ def encode(df: DataFrame, ranks: str | None = None, text: str = "text", ids: str
         offsets = np.cumsum([0, *map(len, each)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*each, np.empty(0, np.int32)]))
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    # or else Spark encodes anew wherever the ids are used
+    return df.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, ranks: str | None = None, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
