@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
 #: How text is split before merging; the public pattern that belongs to the rank file.
@@ -81,6 +82,7 @@ def encode_text(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
 
 def encode(df: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the ids of every whole text as an array column."""
+    small_batches(df)
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -95,6 +97,7 @@ def encode(df: DataFrame, ranks: str | None = None, text: str = "text", ids: str
 
 def decode(df: DataFrame, ranks: str | None = None, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """Add the raw bytes that each row's ids stand for."""
+    small_batches(df)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:

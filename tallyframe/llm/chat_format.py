@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import bpe
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import fresh_location
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
@@ -119,6 +120,7 @@ def _arrow(ddl: str) -> pa.Schema:
 
 def pack_conversations(df: DataFrame, ranks: str | None = None, pack_tokens: int = PACK_TOKENS) -> DataFrame:
     """Packs of all conversations in ``df`` (``conv_id``, ``turn``, ``role``, ``text``)."""
+    small_batches(df)
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     conversations = (

@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
 ERROR_RATE = 0.05
@@ -153,6 +154,7 @@ def with_matches(
     min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """Add ``matches``: the test items (``item_id``, ``text``) found in each document's whole text."""
+    small_batches(df)
     context = df.sparkSession.sparkContext
     blocks = item_blocks(benchmark, "item_id", "text", min_chars)
     return df.withColumn(

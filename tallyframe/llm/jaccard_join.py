@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.staging import checkpointed
+from tallyframe.llm.staging import checkpointed, small_batches
 from tallyframe.session import read_table
 
 WORDS = 5
@@ -250,6 +250,7 @@ def near_duplicates(
     def gram_set(texts: pa.Array) -> pa.Array:
         return pa.array([word_grams(text.as_py()).tobytes() for text in texts], pa.binary())
 
+    small_batches(df)
     needed = least_matches(threshold, TOLERANCE)
     docs = df.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
 UNDETERMINED = "und"
@@ -81,6 +82,7 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", bits: int = 16
                 ["language", "bucket", "n"],
             )
 
+    small_batches(df)
     rows = df.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
     sums = (
         rows.mapInArrow(count, "language string, bucket int, n long")
@@ -132,6 +134,7 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced."""
+    small_batches(df)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")

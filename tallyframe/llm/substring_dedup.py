@@ -27,13 +27,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.llm.jaccard_join import whole_groups
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
 WINDOW = 13
 #: Bytes of text whose suffixes make up a group; sorting them takes about ten times that.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 16_000_000
 #: A prefix is too frequent if it has more than one in so many of a group's suffixes.
 SHARES = 8
 SHIPPED_WORDS = 1 << 20
@@ -51,6 +53,11 @@ class Plan:
     frequent: list[np.ndarray] = field(default_factory=lambda: [np.empty(0, np.uint64)] * WINDOW)
     settled: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.uint64), np.empty(0, np.int64))
 
+    @property
+    def buckets(self) -> int:
+        """Of documents; cutting them needs less memory than sorting a group, so there are more."""
+        return 8 * self.groups
+
 
 def among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
     """Which values are in a sorted list."""
@@ -168,7 +175,8 @@ def make_plan(docs: DataFrame) -> Plan:
 
 
 SUFFIXES = "group int, ids binary, checks binary, counts binary, prints binary"
-REPEATS = "id long, check int, group int, flags binary"
+#: What one group says about the documents of one bucket: a bit for each of their suffixes in it.
+REPEATS = "bucket int, group int, ids binary, checks binary, counts binary, flags binary"
 
 
 def ship_suffixes(shared):
@@ -197,37 +205,51 @@ def ship_suffixes(shared):
     return run
 
 
-def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: for each group and document, a bit for each suffix that a smaller document has too."""
-    for table in whole_groups(batches):
-        groups = table["group"].to_numpy()
-        for group in np.unique(groups):
-            rows = table.slice(int(np.searchsorted(groups, group)), int((groups == group).sum()))
-            ids, checks, counts, prints = (
-                np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-                for name, kind in (("ids", np.int64), ("checks", np.int32), ("counts", np.int32), ("prints", np.uint64))
-            )
-            order = np.argsort(prints)
-            ordered = prints[order]
-            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            owners = np.repeat(ids, counts)
-            least = np.minimum.reduceat(owners[order], starts)
-            repeated = np.empty(len(prints), bool)
-            repeated[order] = owners[order] > np.repeat(least, np.diff(np.append(starts, len(prints))))
-            ends = np.cumsum(counts)
-            marked = np.flatnonzero(np.add.reduceat(repeated, ends - counts, dtype=np.int64))
-            flags = [np.packbits(repeated[ends[i] - counts[i] : ends[i]]).tobytes() for i in marked]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": ids[marked],
-                    "check": checks[marked],
-                    "group": np.full(len(marked), group, np.int32),
-                    "flags": pa.array(flags, pa.binary()),
-                }
-            )
-
-
-def cut_text(text: str | None, doc_id: int, repeats: list[dict], plan: Plan) -> tuple[str, int, int]:
+def mark_repeats(buckets: int):
+    """Task: mark each group's suffixes that a smaller document has too, documents in buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            groups = table["group"].to_numpy()
+            for group in np.unique(groups):
+                rows = table.slice(int(np.searchsorted(groups, group)), int((groups == group).sum()))
+                ids, checks, counts, prints = (
+                    np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in rows[name]])
+                    for name, kind in (("ids", np.int64), ("checks", np.int32), ("counts", np.int32), ("prints", np.uint64))
+                )
+                repeated = repeated_suffixes(ids, counts, prints)
+                ends = np.cumsum(counts)
+                marked = np.flatnonzero(np.add.reduceat(repeated, ends - counts, dtype=np.int64))
+                marked = marked[np.argsort(checks[marked] % buckets, kind="stable")]
+                present, starts = np.unique(checks[marked] % buckets, return_index=True)
+                for bucket, own in zip(present, np.split(marked, starts[1:])):
+                    flags = np.concatenate([repeated[ends[i] - counts[i] : ends[i]] for i in own])
+                    cells = (ids[own], checks[own], counts[own], np.packbits(flags))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([x], pa.int32()) for x in (bucket, group)] + [pa.array([c.tobytes()]) for c in cells],
+                        ["bucket", "group", "ids", "checks", "counts", "flags"],
+                    )
+
+    return run
+
+
+def repeated_suffixes(ids: np.ndarray, counts: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which of a group's suffixes lie below a node that a smaller document has a leaf of.
+
+    ``counts`` says how many of ``prints`` belong to each of ``ids``.
+    """
+    rank = np.unique(ids, return_inverse=True)[1].astype(np.int32)
+    order = np.argsort(prints)
+    prints = prints[order]
+    starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+    owners = np.repeat(rank, counts)[order]
+    least = np.minimum.reduceat(owners, starts)
+    repeated = np.empty(len(prints), bool)
+    repeated[order] = owners > np.repeat(least, np.diff(np.append(starts, len(prints))))
+    return repeated
+
+
+def cut_text(text: str | None, doc_id: int, repeats: dict[int, np.ndarray], plan: Plan) -> tuple[str, int, int]:
     """The words that stay, how many there were, and how many went."""
     words = (text or "").encode().split()
     gone = np.zeros(len(words), bool)
@@ -235,9 +257,8 @@ def cut_text(text: str | None, doc_id: int, repeats: list[dict], plan: Plan) ->
         hashed = hashed_words(words)
         groups = assign_groups(hashed, plan)
         repeated = np.zeros(len(groups), bool)
-        for part in repeats:
-            own = np.flatnonzero(groups == part["group"])
-            repeated[own] = np.unpackbits(np.frombuffer(part["flags"], np.uint8), count=len(own))
+        for group, flags in repeats.items():
+            repeated[groups == group] = flags
         if len(plan.settled[0]):
             own = np.flatnonzero(groups < 0)
             known = np.searchsorted(plan.settled[0], prefix(hashed, WINDOW, own))
@@ -250,36 +271,60 @@ def cut_text(text: str | None, doc_id: int, repeats: list[dict], plan: Plan) ->
     return b" ".join(kept).decode(), len(words), int(gone.sum())
 
 
+def cut_texts(shared, text: str):
+    """Task: cut the documents of each bucket, after reading what the groups say about them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan, bucket, repeats = shared.value, None, {}
+        for batch in batches:
+            cut = []
+            texts = batch["row"].field(text)
+            for i, (own, doc_id, check) in enumerate(zip(*(batch[c].to_pylist() for c in ("bucket", "id", "check")))):
+                if own != bucket:
+                    bucket, repeats = own, {}
+                if doc_id is None:
+                    read_repeats(batch["repeats"][i].as_py(), repeats)
+                else:
+                    cut.append(cut_text(texts[i].as_py(), doc_id, repeats.get((doc_id, check), {}), plan))
+            kept, words, removed = zip(*cut) if cut else ((), (), ())
+            columns = [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())]
+            rows = batch["row"].filter(batch["id"].is_valid())
+            yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "kept", "n_words", "n_removed"])
+
+    return run
+
+
+def read_repeats(row: dict, repeats: dict[tuple[int, int], dict[int, np.ndarray]]) -> None:
+    """Add one group's flags to those of its documents."""
+    ids, checks, counts = (
+        np.frombuffer(row[name], kind) for name, kind in (("ids", np.int64), ("checks", np.int32), ("counts", np.int32))
+    )
+    flags = np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=int(counts.sum())).astype(bool)
+    for key, own in zip(zip(ids.tolist(), checks.tolist()), np.split(flags, np.cumsum(counts)[:-1])):
+        repeats.setdefault(key, {})[row["group"]] = own
+
+
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``row`` (the input row) with ``kept`` (the words that stay, one space between them),
     ``n_words`` and ``n_removed``."""
-    own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id")
-    docs = df.select(own_id, F.hash(text).alias("check"), F.col(text).alias("text"))
+    small_batches(df)
+    own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
+    docs = df.select(own_id.alias("id"), F.hash(own_id, text).alias("check"), F.col(text).alias("text"))
     plan = make_plan(docs)
     shared = df.sparkSession.sparkContext.broadcast(plan)
     repeats = (
         docs.mapInArrow(ship_suffixes(shared), SUFFIXES)
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(mark_repeats, REPEATS)
-        .groupBy("id", "check")
-        .agg(F.collect_set(F.struct("group", "flags")).alias("repeats"))
-    )
-
-    @F.arrow_udf("struct<kept: string, n_words: long, n_removed: long>")
-    def cut(texts: pa.Array, ids: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = [cut_text(t.as_py(), i.as_py(), r.as_py() or [], shared.value) for t, i, r in zip(texts, ids, repeats)]
-        kept, words, removed = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
-            ["kept", "n_words", "n_removed"],
-        )
-
-    rows = df.select(F.struct("*").alias("row"), own_id, F.hash(text).alias("check"))
-    joined = rows.join(repeats, ["id", "check"], "left")
-    return joined.select("row", cut.asNondeterministic()(F.col("row")[text], "id", "repeats").alias("cut")).select(
-        "row", "cut.*"
+        .mapInArrow(mark_repeats(plan.buckets), REPEATS)
     )
+    # a bucket's repeats come first, then its documents one by one
+    rows = df.select(F.struct("*").alias("row"), own_id.alias("id"), F.hash(own_id, text).alias("check"))
+    rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)))
+    said = repeats.select("bucket", F.struct("group", "ids", "checks", "counts", "flags").alias("repeats"))
+    both = said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
+    result = StructType([both.schema["row"]]).add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    return both.mapInArrow(cut_texts(shared, text), result)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

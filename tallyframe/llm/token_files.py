@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyframe.llm.staging import small_batches
 from tallyframe.session import fresh_location, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -185,6 +186,7 @@ def write_tokens(df: DataFrame, folder: str, vocabulary: str | None = None, end_
         if texts:
             yield packed()
 
+    small_batches(df)
     order = [F.col("doc_id"), F.xxhash64("text")]
     docs = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, BLOCK).write.parquet(folder)

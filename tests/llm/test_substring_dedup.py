@@ -46,7 +46,7 @@ def test_same_as_brute_force(spark, monkeypatch, group_bytes):
 
 def test_frequent_stretches_are_settled_beforehand(spark, monkeypatch):
     monkeypatch.setattr(s, "GROUP_BYTES", 300)
-    docs = documents(spark, texts()).select(F.col("doc_id").alias("id"), F.hash("text").alias("check"), "text")
+    docs = documents(spark, texts()).select(F.col("doc_id").alias("id"), F.hash("doc_id", "text").alias("check"), "text")
     plan = s.make_plan(docs)
     assert plan.groups > 50 and len(plan.settled[0]) and len(plan.frequent[3])
 
