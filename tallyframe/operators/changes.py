@@ -9,13 +9,16 @@ as a new version.  Semantics follow SQL DML:
   rows (NULL keys included, since NULL never matches) and keeps unmatched target rows.  It
   fails when several source rows match one target row.
 
-A merge is one full outer equi-join on the keys with presence flags, so it is a single
-shuffle of both sides, and adaptive execution splits a hot key.
+A merge is a left join (target rows with their source row) and an anti join (source rows
+without a target row).  Adaptive execution splits a hot key in both; it can't in a full outer
+join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,17 +63,19 @@ def _s(c: str) -> str:
     return f"_ms_{c}"
 
 
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
+    """Join condition: equal keys, with ``null_safe`` also where both are NULL."""
+    pairs = [(left[k], right[k]) for k in keys]
+    return reduce(and_, (a.eqNullSafe(b) if null_safe else a == b for a, b in pairs))
+
+
 def assert_single_match(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> None:
     """Raise ``MergeConflict`` when one target row is matched by several source rows."""
     src_keys = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m_n")).filter("_m_n > 1")
     tgt_keys = target.select(*keys).distinct()
-    if null_safe:
-        cond = [src_keys[k].eqNullSafe(tgt_keys[k]) for k in keys]
-        dupes = src_keys.join(tgt_keys, cond, "left_semi")
-    else:
-        dupes = src_keys.join(tgt_keys, list(keys), "left_semi")
+    dupes = src_keys.join(tgt_keys, same_keys(src_keys, tgt_keys, keys, null_safe), "left_semi")
     if dupes.limit(1).count():
         raise MergeConflict(f"several source rows match one target row on {list(keys)}")
 
@@ -108,28 +113,25 @@ def merge_rows(
     if check:
         assert_single_match(target, source, keys, null_safe)
 
-    t = target.select(*[F.col(c).alias(_t(c)) for c in cols], F.lit(True).alias("_mt"))
+    t = target.select(*[F.col(c).alias(_t(c)) for c in cols])
     s = source.select(
         *[F.col(c).cast(types[c]).alias(_s(c)) for c in source.columns if c in types],
         F.lit(True).alias("_ms"),
     )
-    if null_safe:
-        cond = [F.col(_t(k)).eqNullSafe(F.col(_s(k))) for k in keys]
-    else:
-        cond = [F.col(_t(k)) == F.col(_s(k)) for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    matched = F.col("_mt").isNotNull() & F.col("_ms").isNotNull()
+    pairs = [(F.col(_t(k)), F.col(_s(k))) for k in keys]
+    same = reduce(and_, (a.eqNullSafe(b) if null_safe else a == b for a, b in pairs))
+    matched = F.col("_ms").isNotNull()
     if matched_if is not None:
         matched = matched & _hit(matched_if(lambda c: F.col(_t(c)), lambda c: F.col(_s(c))))
-    source_only = F.col("_mt").isNull()
-
-    out = []
-    for c in cols:
-        value = F.col(_t(c))
-        if c in upd:
-            value = F.when(matched, F.col(_s(c))).otherwise(value)
-        inserted = F.col(_s(c)) if c in ins else F.lit(None).cast(types[c])
-        out.append(F.when(source_only, inserted).otherwise(value).alias(c))
+    merged = t.join(s, same, "left").select(
+        *[
+            (F.when(matched, F.col(_s(c))).otherwise(F.col(_t(c))) if c in upd else F.col(_t(c))).alias(c)
+            for c in cols
+        ]
+    )
     if not ins:
-        joined = joined.filter(~source_only)
-    return joined.select(*out)
+        return merged
+    new = s.join(t, same, "left_anti").select(
+        *[(F.col(_s(c)) if c in ins else F.lit(None).cast(types[c])).alias(c) for c in cols]
+    )
+    return merged.unionByName(new)

@@ -23,9 +23,15 @@ def parsed(body: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """Whether the text is valid JSON whose top level is an object."""
+    """Whether the text is valid JSON whose top level is an object, with nothing after it.
+
+    The parser stops at the end of the first value, so the text must also be valid inside an
+    array and as a member of an object.
+    """
     text = F.col(body) if isinstance(body, str) else body
-    return parsed(text).isNotNull() & text.rlike(r"^\s*\{")
+    alone = parsed(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    member = parsed(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & member, F.lit(False))
 
 
 def _type_of(v: Column, path: str) -> Column:

@@ -2,8 +2,8 @@
 
 * Type 1 dimension: customer export rows are merged in time order into a versioned table;
   matched customers take the listed columns from the source (NULLs included), new ones are
-  inserted.  Each batch is first reduced to the latest row per customer, so one merge never
-  sees two rows for one customer, and an older row never overwrites a newer one.
+  inserted.  Of each batch the latest row per customer counts, and an older row never
+  overwrites a newer one.
 * Type 2 dimension: one row per address version with start, end and active status.
 * Spend profile: total purchases per customer with one customer attribute.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import windows
+from tallyframe.operators.changes import MergeConflict
 from tallyframe.operators.dedup import latest_per_key
 from tallyframe.session import fresh_location, read_table
 from tallyframe.tables.versioned import VersionedTable
@@ -32,15 +33,24 @@ SCD2_SCHEMA = (
 
 
 def merge_customer_batch(dimension: VersionedTable, batch: DataFrame) -> int:
-    """Merge one batch of export rows into the type 1 dimension (one new version)."""
-    latest = latest_per_key(batch.distinct(), ["customer_id"])
-    return dimension.merge(
-        latest,
-        ["customer_id"],
-        update=DIMENSION_COLUMNS,
-        insert="all",
-        matched_if=lambda t, s: s("updated_at") > t("updated_at"),
-    )
+    """Merge one batch of export rows into the type 1 dimension (one new version).
+
+    The latest row of each customer counts; two different ones of the same time are an error.
+    """
+    newest = batch.groupBy("customer_id").agg(F.max("updated_at").alias("updated_at"))
+    latest = batch.join(newest, ["customer_id", "updated_at"], "left_semi").distinct().persist()
+    try:
+        if not latest.groupBy("customer_id").count().filter("count > 1").isEmpty():
+            raise MergeConflict("a customer has several different rows of the same time")
+        return dimension.merge(
+            latest,
+            ["customer_id"],
+            update=DIMENSION_COLUMNS,
+            insert="all",
+            matched_if=lambda t, s: s("updated_at") > t("updated_at"),
+        )
+    finally:
+        latest.unpersist()
 
 
 def upsert_dimension(
@@ -54,8 +64,10 @@ def upsert_dimension(
     dimension = VersionedTable.create(spark, location, exports.schema)
     period = F.date_trunc(batch_by, "updated_at")
     periods = [r[0] for r in exports.select(period).distinct().orderBy(1).collect()]
-    for p in periods:
-        merge_customer_batch(dimension, exports.filter(period == F.lit(p)))
+    for start, end in zip(periods, [*periods[1:], None]):
+        # a range, unlike the truncated time, reaches the scan as a filter
+        later = F.col("updated_at") >= F.lit(start)
+        merge_customer_batch(dimension, exports.filter(later if end is None else later & (F.col("updated_at") < F.lit(end))))
     return dimension
 
 

@@ -126,12 +126,9 @@ def _expiring(spark: SparkSession, folder: str) -> tuple[VersionedTable, dt.date
 
 
 def expire_preview_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Data files past a seven-day retention that expiry would remove (none deleted)."""
+    """Data folders past a seven-day retention that expiry would remove (none deleted)."""
     table, now = _expiring(spark, folder)
-    prefix = f"{table.qualified_location()}/"
-    return table.expired_paths(now=now).select(
-        F.expr(f"substring(path, {len(prefix) + 1})").alias("path")
-    )
+    return table.expired_folders(now=now)
 
 
 def expire_job(spark: SparkSession, folder: str) -> DataFrame:

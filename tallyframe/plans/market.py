@@ -16,7 +16,7 @@ broadcasts only sides it has measured as small and splits skewed partitions othe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import calendar_date, wallclock_from_text, year_month
@@ -252,15 +252,18 @@ def order_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_customers(
-    orders: DataFrame, customers: DataFrame, rsd: float = 0.01
-) -> DataFrame:
-    """Estimated distinct people ordering per purchase month (HyperLogLog++ sketches)."""
+def estimated_people() -> Column:
+    """Estimated distinct people of a group: exact while they are few, within about 2% beyond."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", 14))
+
+
+def approx_monthly_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Estimated distinct people ordering per purchase month."""
     return (
         customer_months(orders, customers)
         .dropna()
         .groupBy("year_month")
-        .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("customers"))
+        .agg(estimated_people().alias("customers"))
     )
 
 
@@ -284,14 +287,12 @@ def approx_delivery_quantiles(orders: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_seller_buyers(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, rsd: float = 0.01
-) -> DataFrame:
+def approx_seller_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines (exact) and estimated distinct buying people per seller."""
     lines = items.select("order_id", "seller_id").join(order_person(orders, customers), "order_id")
     return lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"),
+        estimated_people().alias("buyers"),
     )
 
 

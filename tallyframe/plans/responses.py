@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import payloads
 from tallyframe.session import read_table, shared_root
-from tallyframe.tables.catalog import store_table
+from tallyframe.tables.catalog import stage, store_table
 
 MEASURES = [("orders", "bigint"), ("revenue", "double"), ("returns", "bigint")]
 # Labels and summaryStats keys of the two regions every reply reports on.
@@ -31,12 +31,14 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     """Each distinct reply with its parsed body ``v`` and ``outcome``: accepted,
     bad_status or bad_body.  The body is parsed once, here."""
     v = F.col("v")
-    ok_body = v.isNotNull() & F.coalesce(F.col("body").rlike(r"^\s*\{"), F.lit(False))
+    ok_body = v.isNotNull() & payloads.is_json_object("body")
     outcome = (
         F.when(F.col("status_code") != 200, "bad_status")
         .when(~ok_body, "bad_body")
         .otherwise("accepted")
     )
+    # JSON allows an object to repeat a key (the last value counts); by default Spark does not
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = distinct_replies(replies).withColumn("v", payloads.parsed("body"))
     return parsed.withColumn("outcome", outcome)
 
@@ -122,12 +124,23 @@ def ingest_report(replies: DataFrame) -> DataFrame:
 
 def ingest(spark: SparkSession, replies: DataFrame, root: str) -> DataFrame:
     """Store summary rows, country rows and the quarantine of rejected replies, each
-    replacing its earlier contents (a rerun adds no rows); return the per-reply report."""
-    store_table(spark, summary_rows(replies), "api_summary_rows", root)
-    store_table(spark, raw_rows(replies), "api_country_rows", root)
-    quarantine = with_outcome(replies).filter(F.col("outcome") != "accepted").drop("v")
+    replacing its earlier contents (a rerun adds no rows); return the per-reply report.
+
+    Repeated landings are sorted out once, and all tables are made from what is left.
+    """
+    distinct = stage(spark, distinct_replies(replies), root)
+    store_table(spark, summary_rows(distinct), "api_summary_rows", root)
+    store_table(spark, raw_rows(distinct), "api_country_rows", root)
+    quarantine = with_outcome(distinct).filter(F.col("outcome") != "accepted").drop("v")
     store_table(spark, quarantine, "api_quarantine", root)
-    return ingest_report(replies)
+    return ingest_report(distinct)
+
+
+def deliver_by_status(spark: SparkSession, replies: DataFrame, root: str) -> DataFrame:
+    """Store the replies whose status is not 200 with that status in a table of their own, and
+    return every distinct reply with its status and whether it was accepted."""
+    store_table(spark, rejected(replies), "api_rejected", root)
+    return status_split(replies)
 
 
 # --- jobs over a folder of tables --------------------------------------------------------
@@ -139,7 +152,7 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct reply with its status and whether it was accepted (status 200)."""
-    return status_split(_replies(spark, folder))
+    return deliver_by_status(spark, _replies(spark, folder), shared_root(spark))
 
 
 def summary_rows_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@
 * ``overwrite`` replaces the folder's contents;
 * ``ignore`` does nothing when the folder exists.
 
-CSV is written without a header, so reading it back needs the schema; NULL is written as an
-empty unquoted field and reads back as NULL.
+CSV is written without a header, so reading it back needs the schema.  Text survives as it is:
+outer spaces, quotes and line breaks, and NULL (an unquoted empty field) apart from empty text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: For writing and reading alike.
+TEXT_KEPT = {
+    "header": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: An unquoted empty field is NULL and a quoted one is empty text: the parser gives NULL for a
+#: field equal to nullValue, so nullValue is a character that text never holds.
+READING = {"multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 SAVE_MODES = ("errorifexists", "append", "overwrite", "ignore")
 
 
@@ -21,12 +31,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options)
     """Write ``df`` as headerless CSV files under ``path``."""
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode}")
-    df.write.mode(mode).options(header="false", **options).csv(path)
+    df.write.mode(mode).options(**TEXT_KEPT | options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
     """Read headerless CSV files with a known schema."""
-    return spark.read.schema(schema).options(header="false", **options).csv(path)
+    return spark.read.schema(schema).options(**TEXT_KEPT | READING | options).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:

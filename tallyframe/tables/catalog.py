@@ -3,7 +3,8 @@
 A stored table is an external Parquet table in the session catalog.  Replacing it writes
 the new rows to a new folder first and only then points the table name at that folder, so
 a job that fails half-way leaves the previous contents in place, and a job may read the
-table it is replacing.  Earlier folders are left untouched.
+table it is replacing.  Where the columns stay the same, the name exists throughout; a table with
+other columns is dropped and created again.  Earlier folders are left untouched.
 """
 
 from __future__ import annotations
@@ -33,8 +34,13 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> Dat
     name = qualified(spark, name)
     folder = f"{root.rstrip('/')}/tables/{name.replace('.', '/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=folder, source="parquet")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema:
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 
 
@@ -47,26 +53,6 @@ def stage(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def stage_bucketed(
-    spark: SparkSession, df: DataFrame, column: str, buckets: int, root: str
-) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``column`` in a new folder under ``root`` and
-    read it back.
-
-    This materializes intermediate rows (cutting the lineage, like a checkpoint), and the
-    read-back declares its hash partitioning on ``column``, so later aggregations and
-    windows keyed on it run without another shuffle.  The catalog entry is only needed to
-    carry the bucketing to the reader, so it is dropped once the read is resolved (the
-    table is external: its files stay).
-    """
-    name = qualified(spark, f"tallyframe_stage_{uuid.uuid4().hex}")
-    folder = f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"
-    df.write.format("parquet").bucketBy(buckets, column).option("path", folder).saveAsTable(name)
-    staged = spark.table(name)
-    spark.sql(f"DROP TABLE {_quote(name)}")
-    return staged
-
-
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists; no error when it does not."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified(spark, name))}")

@@ -3,22 +3,18 @@
 Layout under a table's location:
 
 * ``data/<id>/`` - the Parquet files of one write; never modified afterwards.
-* ``_history/<version>-<id>/`` - one history row per version: when it was committed, the
-  operation, the data files that make up the version, its schema, its properties and its
-  row count.  Only folders whose write completed (``_SUCCESS``) count.
+* ``_history/<id>/`` - one history row per version: when it was committed, the operation,
+  the data folders that make up the version, its schema, its properties and its row count.
 
-A change first writes its data files and then its history row, so a version becomes
+A change first writes its data folder and then its history row, so a version becomes
 visible only once its data is complete: a failed or interrupted step leaves the previous
-version current (a half-written history folder is ignored and does not block the next
-attempt), and a job may read the table it is replacing.  When two writers commit the same
-version, the first completed folder in name order wins and the other commit fails.
-
-Versions list files, so changes rewrite only what they touch: an append adds its files;
-delete and update first find the files holding rows that match the predicate (a scan with
-the predicate pushed down, reading each row's file path) and rewrite only those; a merge
-rewrites only the files holding target rows whose keys occur in the source; restore reuses
-the old version's files.  Schema changes and overwrites write a new snapshot.  One writer
-at a time is assumed.
+version current, and a job may read the table it is replacing.  One writer at a time is
+assumed.
+
+Versions list the folders of whole writes, so the list is as long as the number of appends
+since the last rewrite, however large the data.  An append adds a folder; delete, update and
+merge rewrite the folders that hold rows they change and keep the others; restore reuses the
+old version's folders.  Schema changes and overwrites write a new snapshot.
 """
 
 from __future__ import annotations
@@ -32,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.changes import delete_where, merge_rows, update_where
+from tallyframe.operators.changes import delete_where, merge_rows, same_keys, update_where
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -40,7 +36,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("committed_us", T.LongType(), False),
         T.StructField("operation", T.StringType(), False),
         T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("paths", T.ArrayType(T.StringType())),
+        T.StructField("folders", T.ArrayType(T.StringType())),
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
         T.StructField("row_count", T.LongType()),
@@ -71,8 +67,8 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.clock = clock or _system_clock
-        # committed history rows never change, so each is read at most once per handle
-        self._cache: dict[int, Row] = {}
+        # data folders written through this handle, the only ones that it ever deletes
+        self._written: set[str] = set()
 
     # --- creation and lookup ----------------------------------------------------------
 
@@ -102,8 +98,8 @@ class VersionedTable:
         table = cls(spark, location, clock)
         if table.exists():
             raise VersionError(f"a table already exists at {location}")
-        files, count = table._write(df)
-        table._commit("CREATE TABLE AS SELECT", files, df.schema, count,
+        folder, count = table._write(df)
+        table._commit("CREATE TABLE AS SELECT", [folder], df.schema, count,
                       properties=dict(properties or {}))
         return table
 
@@ -123,74 +119,25 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def qualified_location(self) -> str:
-        """The location as a fully qualified URI (the form data file paths are kept in)."""
-        p, fs = self._fs_path(self.location)
-        return fs.makeQualified(p).toString().rstrip("/")
-
     def exists(self) -> bool:
-        return any(
-            self._committed_folder(v, names) is not None
-            for v, names in self._history_folders().items()
-        )
-
-    def _history_folders(self) -> dict[int, list[str]]:
-        """History folder names per version, committed or not."""
         p, fs = self._fs_path(self._history_dir())
-        if not fs.exists(p):
-            return {}
-        folders: dict[int, list[str]] = {}
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            head = name.split("-", 1)[0]
-            if status.isDirectory() and head.isdigit():
-                folders.setdefault(int(head), []).append(name)
-        return folders
-
-    def _committed_folder(self, version: int, names: list[str] | None = None) -> str | None:
-        """The winning completed history folder of ``version``, if any."""
-        if names is None:
-            names = self._history_folders().get(version, [])
-        for name in sorted(names):
-            p, fs = self._fs_path(f"{self._history_dir()}/{name}/_SUCCESS")
-            if fs.exists(p):
-                return name
-        return None
+        return fs.exists(p) and not self._entries().isEmpty()
 
     def _entries(self) -> DataFrame:
-        folders = [
-            f"{self._history_dir()}/{name}"
-            for v, names in sorted(self._history_folders().items())
-            if (name := self._committed_folder(v, names)) is not None
-        ]
-        if not folders:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
-
-    def _read_version(self, version: int, name: str) -> Row:
-        if version not in self._cache:
-            folder = f"{self._history_dir()}/{name}"
-            self._cache[version] = self.spark.read.schema(HISTORY_SCHEMA).parquet(folder).first()
-        return self._cache[version]
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self._history_dir()}/*")
 
     def _latest(self) -> Row:
-        """The newest committed history row, found by listing the history folder."""
-        folders = self._history_folders()
-        for version in sorted(folders, reverse=True):
-            if version in self._cache:
-                return self._cache[version]
-            name = self._committed_folder(version, folders[version])
-            if name is not None:
-                return self._read_version(version, name)
-        raise VersionError(f"no table at {self.location}")
+        """The newest history row."""
+        row = self._entries().orderBy(F.desc("version")).first() if self.exists() else None
+        if row is None:
+            raise VersionError(f"no table at {self.location}")
+        return row
 
     def _entry(self, version: int) -> Row:
-        if version in self._cache:
-            return self._cache[version]
-        name = self._committed_folder(version) if version >= 0 else None
-        if name is None:
+        row = self._entries().filter(F.col("version") == version).first()
+        if row is None:
             raise VersionError(f"version {version} does not exist")
-        return self._read_version(version, name)
+        return row
 
     @property
     def version(self) -> int:
@@ -204,9 +151,12 @@ class VersionedTable:
 
     def _read_entry(self, entry: Row) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        if not entry.paths:
+        return self._read_folders(entry.folders, schema)
+
+    def _read_folders(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*entry.paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
 
     def read(self, version: int | None = None, timestamp: dt.datetime | None = None) -> DataFrame:
         """The rows of the current version, of ``version``, or of the last version committed
@@ -236,10 +186,6 @@ class VersionedTable:
             "properties",
         ).orderBy(F.col("version").desc())
 
-    def segment_count(self) -> int:
-        """Number of writes (data folders) whose files make up the current version."""
-        return len({path.rsplit("/", 1)[0] for path in self._latest().paths or []})
-
     def properties(self) -> dict[str, str]:
         return dict(self._latest().properties or {})
 
@@ -253,26 +199,18 @@ class VersionedTable:
 
     # --- committing ---------------------------------------------------------------------
 
-    def _write(self, df: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new data folder; return its Parquet files and their row count."""
-        folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        p, fs = self._fs_path(folder)
-        files = sorted(
-            st.getPath().toString()
-            for st in fs.listStatus(p)
-            if st.isFile() and st.getPath().getName().endswith(".parquet")
-        )
-        return files, self._count(files, df.schema)
-
-    def _count(self, files: Sequence[str], schema: T.StructType) -> int:
+    def _write(self, df: DataFrame) -> tuple[str, int]:
+        """Write rows to a new data folder; return its name and row count."""
+        folder = f"data/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.location}/{folder}")
+        self._written.add(folder)
         # a count over Parquet files reads only their footers
-        return self.spark.read.schema(schema).parquet(*files).count() if files else 0
+        return folder, self._read_folders([folder], df.schema).count()
 
     def _commit(
         self,
         operation: str,
-        paths: Sequence[str],
+        folders: Sequence[str],
         schema: T.StructType,
         row_count: int,
         parameters: Mapping[str, str] | None = None,
@@ -286,57 +224,36 @@ class VersionedTable:
             if properties is None:
                 properties = previous.properties or {}
         row = (
-            version, now, operation, dict(parameters or {}), list(paths), schema.json(),
+            version, now, operation, dict(parameters or {}), list(folders), schema.json(),
             dict(properties or {}), row_count,
         )
         entry = self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1)
-        name = f"{version:020d}-{uuid.uuid4().hex}"
-        entry.write.mode("errorifexists").parquet(f"{self._history_dir()}/{name}")
-        if self._committed_folder(version) != name:
-            raise VersionError(f"another writer committed version {version} first")
+        entry.write.mode("errorifexists").parquet(f"{self._history_dir()}/{uuid.uuid4().hex}")
         return version
 
     def _publish(self, operation: str, df: DataFrame, parameters=None) -> int:
-        files, count = self._write(df)
-        return self._commit(operation, files, df.schema, count, parameters)
-
-    def _touched_files(self, rows_with_file: DataFrame) -> set[str]:
-        """Names of the data files behind ``rows_with_file`` (which carries ``_file``)."""
-        names = rows_with_file.select(
-            F.element_at(F.split("_file", "/"), -1).alias("name")
-        ).distinct()
-        return {r.name for r in names.collect()}
-
-    def _rewrite(
-        self, operation: str, touched: set[str], change, parameters, adds_rows: bool = False
-    ) -> int:
-        """Commit a version in which the files named in ``touched`` are replaced by
-        ``change(rows of those files)`` and every other file is kept as it is.  When no
-        file is touched and the change cannot add rows, the version keeps all files."""
-        entry = self._latest()
-        schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        files = list(entry.paths or [])
-        if not touched and not adds_rows:
-            return self._commit(operation, files, schema, entry.row_count, parameters)
-        hit = [f for f in files if f.rsplit("/", 1)[-1] in touched]
-        kept = [f for f in files if f.rsplit("/", 1)[-1] not in touched]
-        old = (
-            self.spark.read.schema(schema).parquet(*hit) if hit
-            else self.spark.createDataFrame([], schema)
-        )
-        new_files, added = self._write(change(old))
-        removed = self._count(hit, schema)
-        return self._commit(
-            operation, kept + new_files, schema, entry.row_count - removed + added, parameters
-        )
+        folder, count = self._write(df)
+        return self._commit(operation, [folder], df.schema, count, parameters)
 
-    def _rows_with_file(self) -> DataFrame | None:
+    def _rewrite(self, operation: str, hits, change, parameters, adds_rows: bool = False) -> int:
+        """Commit a version in which the folders that hold rows of ``hits(rows)`` are replaced
+        by ``change(rows of those folders)`` and all others are kept.  When there are none and
+        the change cannot add rows, the version keeps all folders."""
         entry = self._latest()
-        if not entry.paths:
-            return None
         schema = T.StructType.fromJson(json.loads(entry.schema_json))
-        rows = self.spark.read.schema(schema).parquet(*entry.paths)
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
+        rows = self._read_folders(entry.folders, schema)
+        touched = set()
+        if entry.folders:
+            folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            found = hits(rows.withColumn("_folder", folder)).select("_folder").distinct()
+            touched = {f"data/{row[0]}" for row in found.collect()}
+        if not touched and not adds_rows:
+            return self._commit(operation, entry.folders, schema, entry.row_count, parameters)
+        kept = [f for f in entry.folders if f not in touched]
+        old = self._read_folders(sorted(touched), schema)
+        new, added = self._write(change(old))
+        count = entry.row_count - old.count() + added
+        return self._commit(operation, [*kept, new], schema, count, parameters)
 
     # --- changes ------------------------------------------------------------------------
 
@@ -370,10 +287,10 @@ class VersionedTable:
         history row."""
         rows = self._aligned(df, by_name)
         current = self._latest()
-        files, count = self._write(rows)
+        folder, count = self._write(rows)
         schema = T.StructType.fromJson(json.loads(current.schema_json))
         return self._commit(
-            "WRITE", list(current.paths or []) + files, schema, current.row_count + count,
+            "WRITE", [*current.folders, folder], schema, current.row_count + count,
             {"mode": "Append", **(parameters or {})},
         )
 
@@ -424,26 +341,17 @@ class VersionedTable:
         return self._commit("CREATE OR REPLACE TABLE", [], struct, 0)
 
     def delete(self, condition: Column) -> int:
-        """Delete rows where ``condition`` is true (NULL keeps the row); only files holding
-        such rows are rewritten."""
-        rows = self._rows_with_file()
-        hit = set() if rows is None else self._touched_files(
-            rows.filter(F.coalesce(condition, F.lit(False)))
-        )
+        """Delete rows where ``condition`` is true (NULL keeps the row)."""
         return self._rewrite(
-            "DELETE", hit, lambda old: delete_where(old, condition), {"predicate": str(condition)}
+            "DELETE", lambda rows: rows.filter(condition), lambda old: delete_where(old, condition),
+            {"predicate": str(condition)},
         )
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> int:
-        """``SET column = expression`` on rows where ``condition`` is true; only files
-        holding such rows are rewritten."""
-        rows = self._rows_with_file()
-        hit = set() if rows is None else self._touched_files(
-            rows.filter(F.coalesce(condition, F.lit(False)))
-        )
+        """``SET column = expression`` on rows where ``condition`` is true."""
         return self._rewrite(
-            "UPDATE", hit, lambda old: update_where(old, condition, assignments),
-            {"predicate": str(condition)},
+            "UPDATE", lambda rows: rows.filter(condition),
+            lambda old: update_where(old, condition, assignments), {"predicate": str(condition)},
         )
 
     def merge(
@@ -457,36 +365,33 @@ class VersionedTable:
     ) -> int:
         """Upsert ``source`` on ``keys`` (see ``operators.changes.merge_rows``).
 
-        Only files holding target rows whose keys occur in the source are rewritten; the
-        rewrite also receives the inserted rows.
+        The source is computed once, however often the merge looks at it.
         """
         keys = list(keys)
-        rows = self._rows_with_file()
-        hit: set[str] = set()
-        if rows is not None:
-            src = source.select(*keys).distinct()
-            tgt = rows.select(*keys, "_file")
-            if null_safe:
-                cond = [tgt[k].eqNullSafe(src[k]) for k in keys]
-                hit = self._touched_files(tgt.join(src, cond, "left_semi"))
-            else:
-                hit = self._touched_files(tgt.join(src, keys, "left_semi"))
+        source = source.persist()
+
+        def hits(rows: DataFrame) -> DataFrame:
+            wanted = source.select(*keys).distinct()
+            return rows.join(wanted, same_keys(rows, wanted, keys, null_safe), "left_semi")
 
         def change(old: DataFrame) -> DataFrame:
             return merge_rows(old, source, keys, update, insert, matched_if, null_safe)
 
-        return self._rewrite("MERGE", hit, change, {"keys": ",".join(keys)}, adds_rows=True)
+        try:
+            return self._rewrite("MERGE", hits, change, {"keys": ",".join(keys)}, adds_rows=True)
+        finally:
+            source.unpersist()
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again, as a new version that reuses its data."""
         old = self._entry(version)
-        for path in old.paths or []:
-            p, fs = self._fs_path(path)
+        for folder in old.folders:
+            p, fs = self._fs_path(f"{self.location}/{folder}")
             if not fs.exists(p):
                 raise VersionError(f"version {version} has expired")
         schema = T.StructType.fromJson(json.loads(old.schema_json))
         return self._commit(
-            "RESTORE", list(old.paths or []), schema, old.row_count, {"version": str(version)},
+            "RESTORE", old.folders, schema, old.row_count, {"version": str(version)},
             properties=old.properties,
         )
 
@@ -513,38 +418,26 @@ class VersionedTable:
         merged = {**(current.properties or {}), **props}
         schema = T.StructType.fromJson(json.loads(current.schema_json))
         return self._commit(
-            "SET TBLPROPERTIES", list(current.paths or []), schema, current.row_count,
+            "SET TBLPROPERTIES", current.folders, schema, current.row_count,
             {k: str(v) for k, v in props.items()}, properties=merged,
         )
 
     # --- expiry -------------------------------------------------------------------------
 
-    def expired_paths(
+    def expired_folders(
         self, retention: dt.timedelta = dt.timedelta(days=7), now: dt.datetime | None = None
     ) -> DataFrame:
-        """Data files that no retained version needs.
+        """Data folders (``path``, below the location) that no retained version needs.
 
         A version is retained while it is current or was superseded less than ``retention``
-        before ``now``; a file is expired when only non-retained versions name it.
+        before ``now``; a folder is expired when only non-retained versions name it.
         """
         cutoff = _micros(now or self.clock()) - int(retention.total_seconds() * 1_000_000)
         entries = self._entries()
-        latest = entries.agg(F.max("version")).first()[0]
-        superseded = entries.select(
-            F.col("version").alias("_v"), F.col("committed_us").alias("_superseded_us")
-        ).withColumn("_v", F.col("_v") - 1)
-        flagged = entries.join(superseded, F.col("version") == F.col("_v"), "left").select(
-            "paths",
-            ((F.col("version") == latest) | (F.col("_superseded_us") > cutoff)).alias("kept"),
-        )
-        named = flagged.select(F.explode("paths").alias("path"), "kept")
-        keep = named.filter("kept").select("path").distinct()
-        prefix = f"{self.qualified_location()}/data/"
-        return (
-            named.select("path").distinct()
-            .join(keep, "path", "left_anti")
-            .filter(F.col("path").startswith(prefix))
-        )
+        later = entries.select((F.col("version") - 1).alias("version"), F.col("committed_us").alias("superseded_us"))
+        kept = F.col("superseded_us").isNull() | (F.col("superseded_us") > cutoff)
+        named = entries.join(later, "version", "left").select(F.explode("folders").alias("path"), kept.alias("kept"))
+        return named.groupBy("path").agg(F.max("kept").alias("kept")).filter("not kept").select("path")
 
     def expire(
         self,
@@ -552,11 +445,14 @@ class VersionedTable:
         now: dt.datetime | None = None,
         dry_run: bool = False,
     ) -> list[str]:
-        """Delete expired data files (or only list them with ``dry_run``).  Current rows
-        are unchanged and no version is added."""
-        paths = [r.path for r in self.expired_paths(retention, now).collect()]
+        """Delete expired data folders (or only list them with ``dry_run``).
+
+        Only folders that this handle wrote are deleted; those of earlier runs are left to
+        the storage's own retention rules.  Current rows are unchanged and no version is added.
+        """
+        folders = [r.path for r in self.expired_folders(retention, now).collect() if r.path in self._written]
         if not dry_run:
-            for path in paths:
-                p, fs = self._fs_path(path)
-                fs.delete(p, False)
-        return paths
+            for folder in folders:
+                p, fs = self._fs_path(f"{self.location}/{folder}")
+                fs.delete(p, True)
+        return folders

@@ -22,15 +22,6 @@ def test_stored_name_is_not_shadowed_by_a_temp_view(spark):
     assert spark.table("shadowed_name").count() == 100
 
 
-def test_bucketed_stage_needs_no_shuffle_on_its_bucket_column(spark):
-    rows = spark.range(1000).withColumn("b", (F.col("id") % 8).cast("int"))
-    staged = catalog.stage_bucketed(spark, rows, "b", 8, shared_root(spark))
-    totals = staged.groupBy("b").count()
-    plan = totals._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    assert sorted(r["count"] for r in totals.collect()) == [125] * 8
-
-
 def test_stage_reads_back_the_same_rows(spark):
     rows = spark.range(50).withColumn("sq", F.col("id") * F.col("id"))
     staged = catalog.stage(spark, rows, shared_root(spark))

@@ -117,3 +117,9 @@ def test_ingest_from_csv_exports(spark, sf001, tmp_path):
     geo.write.option("header", True).csv(path)
     got = market.ingest_csv_exports(spark, {"mp_geo_csv": path}).collect()
     assert [(r.table_name, r.row_count, r.column_count) for r in got] == [("mp_geo_csv", geo.count(), 5)]
+
+
+def test_estimates_of_small_groups_stay_within_five_percent(spark):
+    people = spark.range(45_000).selectExpr("id % 3000 AS shop", "md5(cast(id AS string)) AS customer_unique_id")
+    worst = people.groupBy("shop").agg(market.estimated_people().alias("n")).selectExpr("max(abs(n - 15))").first()[0]
+    assert worst < 0.05 * 15

@@ -93,3 +93,19 @@ def test_array_bodies(spark):
     )
     got = responses.array_body_rows(replies)
     assert_same_rows(got, [(1, 0, "A", 3, 2.5, None), (1, 1, "B", None, None, None)])
+
+
+def test_bodies_with_trailing_text_or_repeated_keys(spark):
+    """Made-up bodies: only whole JSON objects count, and an object may repeat a key."""
+    good = ['{"a": 1}', ' {"a": 1, "a": 2} ', '{"summaryStats": {"x": {"orders": 3}}}']
+    bad = ['{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}]', '{"a": 1}, 2', "[1]", "5", "", None, '{"a"', '{"a": 1}}']
+    rows = [(i, 200, body) for i, body in enumerate(good + bad)] + [(99, 503, "busy"), (99, 503, "busy")]
+    replies = spark.createDataFrame(rows, "response_id long, status_code int, body string")
+    assert {r.response_id for r in responses.accepted(replies).collect()} == set(range(len(good)))
+    assert [tuple(r) for r in responses.rejected(replies).collect()] == [(99, 503)]
+
+
+def test_rejected_replies_are_delivered_separately(spark, sf0001):
+    split = responses.status_split_job(spark, sf0001).collect()
+    stored = spark.table("api_rejected").collect()
+    assert sorted(map(tuple, stored)) == sorted((r.response_id, r.status_code) for r in split if not r.accepted)

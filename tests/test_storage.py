@@ -53,3 +53,17 @@ def test_schema_report(spark, sf001):
     assert types[("dine_orders", "order_date")] == "date"
     assert types[("dine_menu", "product_id")] == "bigint"
     assert types[("mp_sellers", "seller_zip_code_prefix")] == "int"
+
+
+def test_csv_folders_keep_text_in_every_save_mode(spark):
+    """Made-up text with everything that CSV gives a meaning."""
+    texts = [" outer ", "", None, 'a "quote"', '"', "line\nbreak\r\n", "a,b", "back\\slash", "\\\"", "plain"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, a string, b string")
+
+    def path():
+        return fresh_location(spark, "test", "csv")
+
+    assert_same_rows(storage.csv_error_mode(spark, df, path()), df.collect())
+    assert_same_rows(storage.csv_append_mode(spark, df, path()), df.collect() * 2)
+    assert_same_rows(storage.csv_overwrite_mode(spark, df.limit(1), df, path()), df.collect())
+    assert_same_rows(storage.csv_ignore_mode(spark, df, df.limit(1), path()), df.collect())

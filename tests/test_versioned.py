@@ -142,7 +142,9 @@ def test_catalog_like_jobs(spark, sf001):
     got = lifecycle.insert_values_job(spark, sf001)
     assert_same_rows(got, menu.collect() + [(900001, "House Special", "10.00"), (900002, "Chef Platter", None)])
     renamed = lifecycle.rename_quantity_job(spark, sf001)
-    assert renamed.columns[-1] == "order_item_id"
+    lines = read_table(spark, sf001, "mp_order_items")
+    assert renamed.columns == [*lines.columns[:-1], "order_item_id"]
+    assert_same_rows(renamed, lines.collect())
     sellers = read_table(spark, sf001, "mp_sellers")
     assert_same_rows(lifecycle.replace_empty_job(spark, sf001), sellers.select("seller_id", "seller_city").collect())
     props = {r.key: r.value for r in lifecycle.set_properties_job(spark, sf001).collect()}
@@ -151,7 +153,9 @@ def test_catalog_like_jobs(spark, sf001):
     assert desc[("column", "seller_zip_code_prefix")] == "int"
     assert desc[("property", "owner")] == "market"
     merged = lifecycle.order_year_merge_job(spark, sf001)
-    assert merged.columns[-1] == "order_year" and merged.count() == read_table(spark, sf001, "orders").count()
+    orders = read_table(spark, sf001, "orders")
+    assert merged.columns == [*orders.columns, "order_year"]
+    assert_same_rows(merged, [(*r, r.o_orderdate and r.o_orderdate.year) for r in orders.collect()])
 
 
 def test_order_status_upsert_takes_latest_state(spark, sf001):
@@ -174,33 +178,50 @@ def test_schema_replacing_rewrites(spark, sf001):
     assert_same_rows(lifecycle.replace_lines_with_kept_job(spark, sf001), duck_rows(sf001, market.ITEM_DEDUP_SQL))
 
 
-def test_changes_rewrite_only_touched_files(spark):
+def test_changes_rewrite_only_touched_folders(spark):
     table = VersionedTable.create(spark, fresh_location(spark, "test", "files"), "id int, v string")
     for start in (0, 100, 200, 300):
         table.append(spark.createDataFrame([(i, "x") for i in range(start, start + 10)], "id int, v string").coalesce(1))
-    before = set(table._latest().paths)
+    before = set(table._latest().folders)
     assert len(before) == 4
     table.delete(F.col("id") == 105)
-    after_delete = set(table._latest().paths)
+    after_delete = set(table._latest().folders)
     assert len(before & after_delete) == 3
     assert table.read().count() == 39
     table.merge(spark.createDataFrame([(203, "y"), (999, "new")], "id int, v string"), ["id"])
-    after_merge = set(table._latest().paths)
+    after_merge = set(table._latest().folders)
     assert len(after_delete & after_merge) == len(after_delete) - 1
     got = {r.id: r.v for r in table.read().collect()}
     assert got[203] == "y" and got[999] == "new" and 105 not in got and len(got) == 40
     assert table._latest().row_count == 40
     table.update(F.col("id") == 12345, {"v": F.lit("z")})
-    assert set(table._latest().paths) == after_merge
+    assert set(table._latest().folders) == after_merge
 
 
 def test_half_written_history_does_not_block_commits(spark, sf0001):
     menu = read_table(spark, sf0001, "dine_menu")
     table = VersionedTable.from_rows(spark, fresh_location(spark, "test", "orphan"), menu)
-    # an interrupted commit of version 1: its folder exists but its write never completed
-    orphan = f"{table.location}/_history/{1:020d}-interrupted"
-    menu.limit(0).write.parquet(orphan + "/_temporary/0")
+    # an interrupted commit of version 1: its file was written but never moved into place
+    menu.limit(0).write.parquet(f"{table.location}/_history/interrupted/_temporary/0")
     assert table.version == 0
     table.delete(F.col("product_id") < 0)
     assert table.version == 1
     assert [r.version for r in table.history().collect()] == [1, 0]
+
+
+def test_two_different_customer_rows_of_one_time_are_an_error(spark):
+    schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_city string, customer_state string, updated_at timestamp_ntz"
+    at = dt.datetime(2024, 5, 1)
+    rows = [("c1", "u1", 1, "a", "x", at), ("c1", "u1", 1, "b", "x", at)]
+    location = fresh_location(spark, "test", "conflict")
+    with pytest.raises(MergeConflict):
+        customers.upsert_dimension(spark, location, spark.createDataFrame(rows, schema))
+    same = customers.upsert_dimension(spark, location + "2", spark.createDataFrame([rows[0]] * 2, schema))
+    assert same.read().count() == 1
+
+
+def test_expiry_leaves_folders_of_other_runs(spark, sf0001):
+    table = lifecycle._scenario(spark, sf0001, clock=lifecycle.hourly_clock())
+    now = lifecycle.CLOCK_BASE + dt.timedelta(hours=6, days=8)
+    assert VersionedTable.for_path(spark, table.location).expire(now=now) == []
+    assert table.expire(now=now)
