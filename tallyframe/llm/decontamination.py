@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
-ERROR_RATE = 0.05
+ERROR_RATE = 0.08
 MIN_CHARS = 32
 BLOCK_CHARS = 8_000_000  # of test items searched for at once
 

@@ -19,8 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.staging import checkpointed
-from tallyframe.session import read_table
+from tallyframe.session import checkpointed, read_table
 
 BLOCK_BYTES = 16_384
 
@@ -139,3 +138,10 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return listed(left, "left_anti", repeated).unionByName(
         listed(left, "left_semi", repeated).dropDuplicates(["doc_id", "text"])
     )
+
+
+COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""

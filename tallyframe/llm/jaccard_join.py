@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.staging import checkpointed, small_batches
-from tallyframe.session import read_table
+from tallyframe.llm.staging import small_batches
+from tallyframe.session import checkpointed, read_table
 
 WORDS = 5
 THRESHOLD = 0.8

@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.staging import checkpointed
-from tallyframe.session import read_table
+from tallyframe.session import checkpointed, read_table
 
 CELL_ROWS = 1 << 17
 #: Bits of monotonically_increasing_id() that number the rows of one partition.

@@ -1,12 +1,9 @@
-"""Intermediate rows on the cluster's shared storage."""
+"""How texts travel between Spark and Python."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyframe.session import shared_root
-
-
 BATCH_BYTES, USUAL_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 
@@ -19,16 +16,3 @@ def small_batches(df: DataFrame, size: str = "4m") -> None:
     session = df.sparkSession
     if session.conf.get(BATCH_BYTES) == USUAL_BYTES:
         session.conf.set(BATCH_BYTES, size)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write rows once and go on from the written copy.
-
-    Later steps then see the same rows in the same partitions however often a lost executor
-    makes them start again.  The folder is the cluster's ``spark.checkpoint.dir``; only where
-    that is unset does the session get one of its own.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint()

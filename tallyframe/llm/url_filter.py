@@ -17,8 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.staging import checkpointed
-from tallyframe.session import read_table
+from tallyframe.session import checkpointed, read_table
 
 #: Rules of the page crawl: where pages are welcome and where not.
 RULES = {

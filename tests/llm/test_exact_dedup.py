@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallyframe.llm import exact_dedup
+from tests.conftest import assert_same_rows, duck_rows
 from tests.llm.helpers import documents
 
 
@@ -42,3 +43,8 @@ def test_drop_copies_keeps_one_row_of_each_text(spark):
     assert kept.columns == df.columns
     assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, "y"), (2, "x"), (4, ""), (5, "z")]
     assert exact_dedup.drop_copies(df.limit(0)).count() == 0
+
+
+def test_whole_tables(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same_rows(exact_dedup.document_copies(spark, folder), duck_rows(folder, exact_dedup.COPIES_SQL))
