@@ -35,7 +35,7 @@ from tallyframe.session import fresh_location, read_table
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 22
-CACHED_WORDS = 900_000
+CACHED_WORDS = 1_300_000
 WORDS_AT_ONCE = 1 << 14
 CHARS_AT_ONCE = 1 << 22
 #: White space and what follows it: no match of the tokenizer's split pattern crosses its end.
@@ -123,7 +123,8 @@ def pack_ids(tokens: np.ndarray) -> tuple[bytes, bytes, bytes]:
     rank[ids] = np.arange(len(ids))
     ranks = rank[tokens]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    wide = int(extra.max(initial=0)) + 1
+    data = ranks.view(np.uint8).reshape(-1, 4)[:, :wide][np.arange(wide, dtype=np.uint8) <= extra[:, None]]
     fours = np.pad(extra, (0, -len(extra) % 4)).reshape(-1, 4)
     control = (fours << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     return ids.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
@@ -133,7 +134,8 @@ def unpack_ids(ids: bytes, control: bytes, data: bytes, count: int) -> np.ndarra
     """The token ids that ``pack_ids`` packed."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
     ranks = np.zeros((count, 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    wide = int(lengths.max(initial=1))
+    ranks[:, :wide][np.arange(wide, dtype=np.uint8) < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return np.frombuffer(ids, "<u4")[ranks.view("<u4").ravel()]
 
 
@@ -166,23 +168,24 @@ def write_tokens(df: DataFrame, folder: str, vocabulary: str | None = None, end_
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         texts: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
         size = 0
 
         def packed() -> pa.RecordBatch:
             ids, control, data = pack_ids(np.concatenate(texts))
-            row = (part, block, first, doc_ids, [len(t) for t in texts], ids, control, data)
+            row = (part, block, first, doc_ids, np.concatenate(sizes), ids, control, data)
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row))], schema)
 
         for some_ids, some_texts in batches_of(batches, CHARS_AT_ONCE):
             tokens, counts = encoder.encode(some_texts)
-            for doc_id, own in zip(some_ids, np.split(tokens, np.cumsum(counts)[:-1])):
-                doc_ids.append(doc_id)
-                texts.append(np.append(own, np.uint32(end_id)))
-                size += len(texts[-1])
-                if size >= BLOCK_IDS:
-                    yield packed()
-                    block, first = block + 1, first + size
-                    doc_ids, texts, size = [], [], 0
+            doc_ids += some_ids
+            texts.append(np.insert(tokens, np.cumsum(counts), end_id))
+            sizes.append(counts + 1)
+            size += len(texts[-1])
+            if size >= BLOCK_IDS:
+                yield packed()
+                block, first = block + 1, first + size
+                doc_ids, texts, sizes, size = [], [], [], 0
         if texts:
             yield packed()
 

@@ -21,6 +21,7 @@ def test_files_hold_what_the_library_encodes(spark, tmp_path, monkeypatch):
     texts = [None, "", "a  b\n\n c ", "x\x1c y", " <|endoftext|> ", "漢字🙂 it's", "a, b.c 3.14.\nd,", ", a", "wait... b", "x_,y", "é, ñ.", " ".join(words(40_000, 1)), "z" * 50_000]
     texts += [" ".join(words(50, i)) for i in range(60)]
     monkeypatch.setattr(t, "BLOCK_IDS", 500)
+    monkeypatch.setattr(t, "CHARS_AT_ONCE", 1000)
     df = documents(spark, texts, first=-3).repartition(4)
     t.write_tokens(df, str(tmp_path / "ids"))
     got = sorted(t.read_token_table(spark, str(tmp_path / "ids")).collect())
