@@ -160,7 +160,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_identified(df: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(df: DataFrame, min_score: float = 0.3) -> DataFrame:
     """Documents whose language is clear, by a model fitted on their own labels.
 
     Texts without letters and texts whose best language is less likely than ``min_score`` go.
