@@ -16,7 +16,7 @@ broadcasts only sides it has measured as small and splits skewed partitions othe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import calendar_date, wallclock_from_text, year_month
@@ -451,6 +451,28 @@ def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_retention(_t(spark, folder, "mp_orders"), _t(spark, folder, "mp_customers"))
 
 
+def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payments, their value and its share of the month's value, per purchase month and type."""
+    months = current_orders(orders, ["order_purchase_timestamp"]).select(
+        "order_id", year_month("order_purchase_timestamp").alias("year_month")
+    )
+    mix = (
+        payments.join(months, "order_id")
+        .groupBy("year_month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum(F.col("payment_value").cast(EXACT_SUM)).alias("value"))
+        .withColumn("payment_value", F.col("value").cast("double"))
+    )
+    # one row per month and type by now
+    whole = F.sum("value").over(Window.partitionBy("year_month")).cast("double")
+    share = F.when(whole != 0, F.col("payment_value") / whole)
+    return mix.withColumn("share", share).drop("value")
+
+
+def payment_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, their value and its share of the month's value, per purchase month and type."""
+    return payment_mix(_t(spark, folder, "mp_payments"), _t(spark, folder, "mp_orders"))
+
+
 def delivery_delays_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month: delivered orders, mean delivery days and late deliveries."""
     return delivery_delays(_t(spark, folder, "mp_orders"))
@@ -594,6 +616,19 @@ CUSTOMER_MONTHS_SQL = f"""
 SELECT customer_unique_id, year_month FROM ({ORDER_CUSTOMERS_SQL})
 """
 
+PAYMENT_MIX_SQL = f"""
+WITH mix AS (
+  SELECT year_month, payment_type, count(*) AS payments,
+         sum(CAST(payment_value AS DECIMAL(38,10))) AS value
+  FROM mp_payments JOIN (
+    SELECT order_id, year_month FROM ({ORDER_TIMESTAMPS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1) USING (order_id)
+  GROUP BY ALL)
+SELECT year_month, payment_type, payments, CAST(value AS DOUBLE) AS payment_value,
+       CAST(value AS DOUBLE) / nullif(CAST(sum(value) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS share
+FROM mix
+"""
+
 COHORT_RETENTION_SQL = f"""
 WITH active AS (
   SELECT DISTINCT customer_unique_id, year_month FROM ({CUSTOMER_MONTHS_SQL})

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = [
     (market.order_timestamps_job, market.ORDER_TIMESTAMPS_SQL),
     (market.item_dedup_job, market.ITEM_DEDUP_SQL),
+    (market.payment_mix_job, market.PAYMENT_MIX_SQL),
     (market.item_costs_job, market.ITEM_COSTS_SQL),
     (market.item_orders_job, market.ITEM_ORDERS_SQL),
     (market.order_customers_job, market.ORDER_CUSTOMERS_SQL),
