@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_per_key
@@ -248,6 +248,55 @@ def order_status_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def monthly_changes(exported: DataFrame) -> DataFrame:
+    """Orders that each month's exports inserted or updated, with old and new status.
+
+    An order has one row a month by the time that months are compared.
+    """
+    month = F.date_format("updated_at", "yyyy-MM").alias("version_month")
+    states = latest_per_key(
+        exported.select(month, "order_id", "order_status", "updated_at"), ["version_month", "order_id"]
+    )
+    earlier = Window.partitionBy("order_id").orderBy("version_month")
+    return states.select(
+        "version_month",
+        "order_id",
+        F.when(F.lag("version_month").over(earlier).isNull(), "insert").otherwise("update").alias("change"),
+        F.lag("order_status").over(earlier).alias("old_status"),
+        F.col("order_status").alias("new_status"),
+    )
+
+
+def store_monthly(spark: SparkSession, location: str, exported: DataFrame) -> VersionedTable:
+    """A table of current orders that has one version for each month with exports, after the
+    empty version 0."""
+    table = VersionedTable.create(spark, location, exported.schema)
+    month = F.date_trunc("month", "updated_at").cast("timestamp_ntz")
+    for (start,) in exported.select(month).distinct().orderBy(1).collect():
+        # a range of times, unlike their month, reaches the scan as a filter
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        order_status_upsert(table, exported.filter((F.col("updated_at") >= start) & (F.col("updated_at") < end)))
+    return table
+
+
+def order_change_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store current orders with a version for each month, and list what each version changed."""
+    exported = read_table(spark, folder, "mp_orders")
+    store_monthly(spark, fresh_location(spark, "versioned", "monthly_orders"), exported)
+    return monthly_changes(exported)
+
+
+ORDER_CHANGE_FEED_SQL = """
+WITH states AS (
+  SELECT strftime(updated_at, '%Y-%m') AS version_month, * FROM mp_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id, date_trunc('month', updated_at) ORDER BY updated_at DESC) = 1)
+SELECT version_month, order_id,
+       CASE WHEN lag(version_month) OVER earlier IS NULL THEN 'insert' ELSE 'update' END AS change,
+       lag(order_status) OVER earlier AS old_status, order_status AS new_status
+FROM states WINDOW earlier AS (PARTITION BY order_id ORDER BY version_month)
+"""
+
+
 def drop_month_and_state(table: VersionedTable) -> DataFrame:
     """Drop ``year_month`` and ``customer_state`` from the order-customer table."""
     table.drop_columns("year_month", "customer_state")

@@ -564,11 +564,11 @@ def _ts_sql(c: str) -> str:
     )
 
 
-_CURRENT_ORDERS_SQL = (
+CURRENT_ORDERS_SQL = (
     "SELECT * FROM mp_orders "
     "QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1"
 )
-_CURRENT_CUSTOMERS_SQL = (
+CURRENT_CUSTOMERS_SQL = (
     "SELECT * FROM mp_customers "
     "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1"
 )
@@ -594,7 +594,7 @@ ITEM_COSTS_SQL = (
 _TYPED_CURRENT_ORDERS_SQL = f"""
 SELECT order_id, customer_id, order_status, {_TYPED_TIMES_SQL},
        strftime({_ts_sql('order_purchase_timestamp')}, '%Y-%m') AS year_month
-FROM ({_CURRENT_ORDERS_SQL})
+FROM ({CURRENT_ORDERS_SQL})
 """
 
 ITEM_ORDERS_SQL = f"""
@@ -609,7 +609,7 @@ SELECT o.customer_id, o.order_id, o.order_status, o.order_purchase_timestamp,
        o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date,
        o.order_estimated_delivery_date, o.year_month, c.customer_unique_id,
        c.customer_zip_code_prefix, c.customer_city, c.customer_state
-FROM ({_TYPED_CURRENT_ORDERS_SQL}) o LEFT JOIN ({_CURRENT_CUSTOMERS_SQL}) c USING (customer_id)
+FROM ({_TYPED_CURRENT_ORDERS_SQL}) o LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) c USING (customer_id)
 """
 
 CUSTOMER_MONTHS_SQL = f"""
@@ -648,7 +648,7 @@ WITH t AS (
   SELECT {_ts_sql('order_purchase_timestamp')} AS bought,
          {_ts_sql('order_delivered_customer_date')} AS delivered,
          {_ts_sql('order_estimated_delivery_date')} AS promised
-  FROM ({_CURRENT_ORDERS_SQL}) WHERE lower(trim(order_status)) = 'delivered')
+  FROM ({CURRENT_ORDERS_SQL}) WHERE lower(trim(order_status)) = 'delivered')
 SELECT strftime(bought, '%Y-%m') AS year_month, count(*) AS delivered_orders,
        avg(date_diff('day', CAST(bought AS DATE), CAST(delivered AS DATE))) AS avg_delivery_days,
        count(*) FILTER (WHERE CAST(delivered AS DATE) > CAST(promised AS DATE)) AS late_orders

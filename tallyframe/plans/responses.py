@@ -10,7 +10,7 @@ summary rows, country rows and a quarantine of rejected replies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import payloads
@@ -107,6 +107,23 @@ def array_body_rows(replies: DataFrame) -> DataFrame:
     return elements.select("response_id", "position", *_country_columns(F.col("e")))
 
 
+def region_daily(replies: DataFrame) -> DataFrame:
+    """Orders and revenue per region and day, and the change since the region's last reported day.
+
+    The latest reply of a day that reports the region counts.  A region has one row a day by the
+    time that days are compared, however many replies there are.
+    """
+    replies = with_outcome(replies).filter(F.col("outcome") == "accepted")
+    entries = payloads.explode_entries(replies, "v", "$.summaryStats", "region", "e")
+    figures = [payloads.number(F.col("e"), f"$.{m}", t).alias(m) for m, t in MEASURES[:2]]
+    latest = F.max(F.struct("requested_at", "response_id", *figures)).alias("latest")
+    daily = entries.groupBy("region", F.to_date("requested_at").alias("day")).agg(latest)
+    before = F.lag("orders").over(Window.partitionBy("region").orderBy("day"))
+    return daily.select("region", "day", "latest.orders", "latest.revenue").withColumn(
+        "orders_change", F.col("orders") - before
+    )
+
+
 def ingest_report(replies: DataFrame) -> DataFrame:
     """Per distinct reply: status, outcome and how many summary and country rows it gave."""
     v = F.col("v")
@@ -170,6 +187,11 @@ def raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return raw_rows(_replies(spark, folder))
 
 
+def region_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per region and day, and the change since the region's last reported day."""
+    return region_daily(_replies(spark, folder))
+
+
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store summary, country and quarantine tables; report each reply's outcome."""
     return ingest(spark, _replies(spark, folder), shared_root(spark))

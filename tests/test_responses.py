@@ -109,3 +109,26 @@ def test_rejected_replies_are_delivered_separately(spark, sf0001):
     split = responses.status_split_job(spark, sf0001).collect()
     stored = spark.table("api_rejected").collect()
     assert sorted(map(tuple, stored)) == sorted((r.response_id, r.status_code) for r in split if not r.accepted)
+
+
+def test_region_daily(spark):
+    # made-up replies: the later one of a day counts, and days without a report are skipped
+    rows = [
+        (1, "2024-05-01 08:00:00", 200, '{"summaryStats": {"north": {"orders": 5, "revenue": 1.5}, "South": {"orders": 1}}}'),
+        (2, "2024-05-01 09:00:00", 200, '{"summaryStats": {"north": {"orders": 7, "revenue": "x"}}}'),
+        (2, "2024-05-01 09:00:00", 200, '{"summaryStats": {"north": {"orders": 7, "revenue": "x"}}}'),
+        (3, "2024-05-04 09:00:00", 200, '{"summaryStats": {"north": {"orders": 4}}}'),
+        (4, "2024-05-05 09:00:00", 200, '{"summaryStats": {"north": 3}}'),
+        (5, "2024-05-06 09:00:00", 500, '{"summaryStats": {"north": {"orders": 9}}}'),
+        (6, "2024-05-07 09:00:00", 200, '{"summaryStats": [1]}'),
+    ]
+    replies = spark.createDataFrame(rows, "response_id long, at string, status_code int, body string").selectExpr(
+        "response_id", "CAST(at AS timestamp_ntz) AS requested_at", "status_code", "body"
+    )
+    got = {(r.region, str(r.day)): (r.orders, r.revenue, r.orders_change) for r in responses.region_daily(replies).collect()}
+    assert got == {
+        ("South", "2024-05-01"): (1, None, None),
+        ("north", "2024-05-01"): (7, None, None),
+        ("north", "2024-05-04"): (4, None, -3),
+        ("north", "2024-05-05"): (None, None, None),
+    }

@@ -225,3 +225,26 @@ def test_expiry_leaves_folders_of_other_runs(spark, sf0001):
     now = lifecycle.CLOCK_BASE + dt.timedelta(hours=6, days=8)
     assert VersionedTable.for_path(spark, table.location).expire(now=now) == []
     assert table.expire(now=now)
+
+
+def test_monthly_versions_agree_with_the_change_feed(spark, tmp_path):
+    # made-up order states over three months, one of them repeated
+    rows = [
+        ("a", "created", "2024-01-03 00:00:00"), ("a", "shipped", "2024-01-09 00:00:00"), ("b", "created", "2024-01-31 23:59:59"),
+        ("b", "created", "2024-01-31 23:59:59"), ("a", "delivered", "2024-03-01 00:00:00"), ("c", None, "2024-03-02 00:00:00"),
+    ]
+    states = spark.createDataFrame(rows, "order_id string, order_status string, at string").selectExpr(
+        "order_id", "order_status", "CAST(at AS timestamp_ntz) AS updated_at"
+    )
+    table = lifecycle.store_monthly(spark, str(tmp_path / "orders"), states)
+    assert table.version == 2
+    held = [{r.order_id: r.order_status for r in table.read(version=v).collect()} for v in (1, 2)]
+    assert held == [{"a": "shipped", "b": "created"}, {"a": "delivered", "b": "created", "c": None}]
+    assert {tuple(r) for r in lifecycle.monthly_changes(states).collect()} == {
+        ("2024-01", "a", "insert", None, "shipped"), ("2024-01", "b", "insert", None, "created"),
+        ("2024-03", "a", "update", "shipped", "delivered"), ("2024-03", "c", "insert", None, None),
+    }
+
+
+def test_change_feed_matches_duckdb(spark, odd):
+    assert_same_rows(lifecycle.order_change_feed_job(spark, odd), duck_rows(odd, lifecycle.ORDER_CHANGE_FEED_SQL))
