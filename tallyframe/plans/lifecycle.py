@@ -268,15 +268,15 @@ def monthly_changes(exported: DataFrame) -> DataFrame:
 
 
 def store_monthly(spark: SparkSession, location: str, exported: DataFrame) -> VersionedTable:
-    """A table of current orders that has one version for each month with exports, after the
-    empty version 0."""
-    table = VersionedTable.create(spark, location, exported.schema)
-    month = F.date_trunc("month", "updated_at").cast("timestamp_ntz")
-    for (start,) in exported.select(month).distinct().orderBy(1).collect():
-        # a range of times, unlike their month, reaches the scan as a filter
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        order_status_upsert(table, exported.filter((F.col("updated_at") >= start) & (F.col("updated_at") < end)))
-    return table
+    """A table of current orders that has one version for each month with exports."""
+    month = F.date_format("updated_at", "yyyy-MM")
+    months = [row[0] for row in exported.select(month).distinct().orderBy(1).collect()]
+    number = F.array_position(F.lit(months).cast("array<string>"), month) - 1
+    states = latest_per_key(exported.withColumn("_added", number), ["_added", "order_id"])
+    removed = F.lead("_added").over(Window.partitionBy("order_id").orderBy("_added"))
+    return VersionedTable.from_spans(
+        spark, location, states.withColumn("_removed", removed), "_added", "_removed", len(months)
+    )
 
 
 def order_change_feed_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Layout under a table's location:
 
-* ``data/<id>/`` - the Parquet files of one write; never modified afterwards.
+* ``data/<id>/`` - the Parquet files of one write; never modified afterwards.  A table created
+  with its history has a folder ``span=<first>-<end>`` in it for rows that the same versions hold.
 * ``_history/<id>/`` - one history row per version: when it was committed, the operation,
   the data folders that make up the version, its schema, its properties and its row count.
 
@@ -103,6 +104,41 @@ class VersionedTable:
                       properties=dict(properties or {}))
         return table
 
+    @classmethod
+    def from_spans(
+        cls, spark: SparkSession, location: str, df: DataFrame, added: str, removed: str, versions: int,
+        clock: Clock | None = None,
+    ) -> VersionedTable:
+        """Create a table with a history of ``versions`` versions at once.
+
+        Column ``added`` has the version that brings a row, ``removed`` the first one without it
+        (NULL: none); the table gets neither.  Each row is written once, in a folder for each such span, and a version lists the
+        folders whose span it lies in.
+        """
+        table = cls(spark, location, clock)
+        if table.exists():
+            raise VersionError(f"a table already exists at {location}")
+        folder = f"data/{uuid.uuid4().hex}"
+        schema = df.drop(added, removed).schema
+        span = F.concat_ws("-", added, F.coalesce(removed, F.lit(versions)))
+        df.select(*schema.names, span.alias("span")).write.partitionBy("span").parquet(f"{table.location}/{folder}")
+        written = spark.read.schema("span string").parquet(f"{table.location}/{folder}")
+        spans = []
+        for name, count in sorted(written.groupBy("span").count().collect()):
+            first, end = map(int, name.split("-"))
+            spans.append((first, end, f"{folder}/span={name}", count))
+        table._written.update(path for _, _, path, _ in spans)
+        rows, now = [], 0
+        for version in range(versions):
+            held = [(path, count) for first, end, path, count in spans if first <= version < end]
+            now = max(_micros(table.clock()), now + 1)
+            rows.append(
+                (version, now, "WRITE", {}, [path for path, _ in held], schema.json(), {}, sum(n for _, n in held))
+            )
+        entries = spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1)
+        entries.write.mode("errorifexists").parquet(f"{table._history_dir()}/{uuid.uuid4().hex}")
+        return table
+
     @classmethod
     def for_path(cls, spark: SparkSession, location: str, clock: Clock | None = None):
         """Open an existing table; later commits are seen by later reads of this handle."""
@@ -244,9 +280,9 @@ class VersionedTable:
         rows = self._read_folders(entry.folders, schema)
         touched = set()
         if entry.folders:
-            folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            folder = F.regexp_extract("_metadata.file_path", r"(data/[^/]+(/span=[^/]+)?)/[^/]+$", 1)
             found = hits(rows.withColumn("_folder", folder)).select("_folder").distinct()
-            touched = {f"data/{row[0]}" for row in found.collect()}
+            touched = {row[0] for row in found.collect()}
         if not touched and not adds_rows:
             return self._commit(operation, entry.folders, schema, entry.row_count, parameters)
         kept = [f for f in entry.folders if f not in touched]

@@ -237,8 +237,8 @@ def test_monthly_versions_agree_with_the_change_feed(spark, tmp_path):
         "order_id", "order_status", "CAST(at AS timestamp_ntz) AS updated_at"
     )
     table = lifecycle.store_monthly(spark, str(tmp_path / "orders"), states)
-    assert table.version == 2
-    held = [{r.order_id: r.order_status for r in table.read(version=v).collect()} for v in (1, 2)]
+    assert table.version == 1
+    held = [{r.order_id: r.order_status for r in table.read(version=v).collect()} for v in (0, 1)]
     assert held == [{"a": "shipped", "b": "created"}, {"a": "delivered", "b": "created", "c": None}]
     assert {tuple(r) for r in lifecycle.monthly_changes(states).collect()} == {
         ("2024-01", "a", "insert", None, "shipped"), ("2024-01", "b", "insert", None, "created"),
@@ -246,5 +246,13 @@ def test_monthly_versions_agree_with_the_change_feed(spark, tmp_path):
     }
 
 
+def test_changes_after_a_whole_history(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 0, 1), (2, 0, None), (3, 1, None)], "id int, added int, removed int")
+    table = VersionedTable.from_spans(spark, str(tmp_path / "t"), rows, "added", "removed", 2)
+    table.delete(F.col("id") == 3)
+    assert [sorted(r.id for r in table.read(version=v).collect()) for v in range(3)] == [[1, 2], [2, 3], [2]]
+    assert [r.row_count for r in table.history().collect()] == [1, 2, 2]
+
+
 def test_change_feed_matches_duckdb(spark, odd):
     assert_same_rows(lifecycle.order_change_feed_job(spark, odd), duck_rows(odd, lifecycle.ORDER_CHANGE_FEED_SQL))
