@@ -232,7 +232,8 @@ def near_duplicates(
     df: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (the smallest id of all documents connected
-    by links), ``n_links`` (documents alike to this one, copies included) and ``digest``."""
+    by links), ``n_links`` (documents alike to this one, copies included), ``digest`` (of the text)
+    and ``first`` (whether id and text are those of the class's first document)."""
 
     @F.arrow_udf("struct<bands: array<long>, values: binary>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -302,21 +303,26 @@ def near_duplicates(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    named = numbered.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    named = checkpointed(numbered.join(named, "component").select("digest", "class_id", "n_links"))
-    return docs.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "n_links", "digest")
+    # different texts can have the same id; rows without an id come last
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
+    named = numbered.groupBy("component").agg(first)
+    named = checkpointed(numbered.join(named, "component").select("digest", "n_links", "first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    return docs.select("doc_id", "digest").join(named, "digest").select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), "n_links", "digest", is_first.alias("first")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many documents it is alike to."""
-    return near_duplicates(read_table(spark, folder, "documents")).drop("digest")
+    return near_duplicates(read_table(spark, folder, "documents")).drop("digest", "first")
 
 
 def keep_one_of_each(df: DataFrame) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id.
 
-    Rows that share an id stay or go together.
+    Rows that share both id and text stay or go together.
     """
-    found = near_duplicates(df)
-    extra = checkpointed(found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct())
-    return df.join(extra, df["doc_id"].eqNullSafe(extra["doc_id"]), "left_anti")
+    extra = checkpointed(near_duplicates(df).where("not first").select("doc_id", "digest").distinct())
+    digest = F.unhex(F.sha2(F.coalesce(df["text"], F.lit("")), 256))
+    return df.join(extra, df["doc_id"].eqNullSafe(extra["doc_id"]) & (digest == extra["digest"]), "left_anti")

@@ -80,3 +80,13 @@ def test_components_of_chains_and_stars(spark):
     edges = [*zip(chain, chain[1:]), *((200, i) for i in range(201, 260)), (500, 501), (501, 500)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(100)}, **{i: 200 for i in range(200, 260)}, 500: 500, 501: 500}
+
+
+def test_a_clean_text_stays_though_its_id_is_that_of_a_near_copy(spark):
+    text = words(200, 1)
+    texts = [" ".join(text), " ".join(text[:-1]), " ".join(words(200, 2))]
+    docs = documents(spark, texts).withColumn("doc_id", F.least("doc_id", F.lit(1)))
+    assert {row.text for row in j.keep_one_of_each(docs).collect()} == {texts[0], texts[2]}
+    same = docs.withColumn("doc_id", F.lit(5).cast("long"))
+    kept = {row.text for row in j.keep_one_of_each(same).collect()}
+    assert texts[2] in kept and len(kept) == 2
