@@ -31,8 +31,8 @@ RULES = {
 TRAINING_ROWS = 20_000
 TRAINING_PARTS = 4
 TREES, DEPTH = 12, 4
-#: Values of one feature whose share of blocked URLs the model holds.
-KNOWN_VALUES = 500
+#: Buckets that the values of one feature are hashed to; the model holds a share for each.
+VALUE_BUCKETS = 1024
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -98,14 +98,14 @@ def segments(path: Column) -> Column:
 def blocked_shares(labelled: DataFrame, key: str) -> Column:
     """How often URLs with a row's value of ``key`` are blocked, over all labelled rows.
 
-    Known for the ``KNOWN_VALUES`` most frequent values; -1 for others.
+    Values that fall into the same of ``VALUE_BUCKETS`` buckets count together, so that the model
+    covers all values whatever their number; -1 stands for buckets without labelled rows.
     """
-    counted = labelled.groupBy(key).agg(F.avg("label").alias("share"), F.count("*").alias("seen"))
-    known = counted.orderBy(F.desc("seen"), key).limit(KNOWN_VALUES).collect()
-    if not known:
-        return F.lit(-1.0)
-    shares = F.create_map(*(F.lit(x) for row in known for x in (row[key], row["share"])))
-    return F.coalesce(shares[F.col(key)], F.lit(-1.0))
+    bucket = F.pmod(F.xxhash64(key), F.lit(VALUE_BUCKETS)).cast("int")
+    shares = [-1.0] * VALUE_BUCKETS
+    for found, share in labelled.groupBy(bucket).agg(F.avg("label")).collect():
+        shares[found] = share
+    return F.element_at(F.lit(shares), bucket + 1)
 
 
 def judge(df: DataFrame, rules: dict[str, str], url: str = "url", seed: int = 0) -> DataFrame:
