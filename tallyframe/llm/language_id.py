@@ -4,7 +4,7 @@ Training counts n-grams per language inside the tasks and sums the counts with a
 aggregation; the log-probability matrix (languages x hash buckets, a few megabytes whatever
 the corpus size) is broadcast, and each Arrow batch is scored as one sparse product.
 
-Defined results: a text that is null or has no letter gets language ``und`` and score 0; ties
+Defined results: a text that is null or has no letter gets language ``und``, score 0 and no fit; ties
 go to the language that sorts first; with no usable training row every text is ``und``.
 """
 
@@ -99,10 +99,14 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", bits: int = 16
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32), bits)
 
 
-def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Best language and its posterior probability (equal priors) for each text."""
+def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Best language, its posterior probability (equal priors) and its fit for each text.
+
+    The fit is the mean log-probability of the text's n-grams in that language, NaN without letters.
+    """
     logs = np.zeros((len(texts), len(model.languages)))
     known = np.zeros(len(texts), bool)
+    ngrams = np.zeros(len(texts), np.int64)
     rows: list[int] = []
     held: list[np.ndarray] = []
     size = 0
@@ -116,6 +120,7 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
     for row, text in enumerate(texts if model.languages else []):
         for buckets in ngram_buckets(text, model.bits):
             known[row] = True
+            ngrams[row] += len(buckets)
             if len(buckets):
                 rows.append(row)
                 held.append(buckets)
@@ -125,25 +130,27 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
                 rows, held, size = [], [], 0
     flush()
     if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
     best = logs.argmax(axis=1)
     posterior = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
     names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-    return names, np.where(known, posterior, 0.0)
+    fit = np.where(known, logs.max(axis=1) / np.maximum(ngrams, 1), np.nan)
+    return names, np.where(known, posterior, 0.0), fit
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced."""
+    """Add ``lang_pred``, ``score`` and ``fit`` to every row; columns of these names are replaced."""
     small_batches(df)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, fit: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = score_texts(shared.value, texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+        names, scores, fits = score_texts(shared.value, texts.to_pylist())
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(fits, from_pandas=True)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "fit"])
 
     found = predict(F.col(text))
-    return df.withColumns({"lang_pred": found["lang"], "score": found["score"]})
+    return df.withColumns({"lang_pred": found["lang"], "score": found["score"], "fit": found["fit"]})
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -160,10 +167,15 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_identified(df: DataFrame, min_score: float = 0.3) -> DataFrame:
+def keep_identified(df: DataFrame, min_score: float = 0.3, slack: float = 1.0) -> DataFrame:
     """Documents whose language is clear, by a model fitted on their own labels.
 
-    Texts without letters and texts whose best language is less likely than ``min_score`` go.
+    Texts without letters and texts whose best language is less likely than ``min_score`` go.  So do
+    texts in none of the learned languages: those that fit their best language worse than every
+    labelled text does, by more than ``slack``, which allows for texts that the model has not seen.
     """
-    found = identify(df.select(F.struct("*").alias("row"), "text"), train(df))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    model = train(df)
+    worst = identify(df.where(F.col("lang").isNotNull()).select("text"), model).agg(F.min("fit")).first()[0]
+    found = identify(df.select(F.struct("*").alias("row"), "text"), model)
+    fits = F.col("fit") >= F.lit(worst).cast("double") - slack
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score) & fits).select("row.*")

@@ -55,3 +55,11 @@ def test_filter_keeps_clear_documents_with_their_columns(spark):
     kept = language_id.keep_identified(df)
     assert kept.columns == df.columns
     assert {r.doc_id for r in df.collect()} - {r.doc_id for r in kept.collect()} == {1000, 1001}
+
+
+def test_filter_drops_languages_that_were_not_learned(spark):
+    # made up: unlabelled texts, two in a script that no label covers, one in a learned language
+    texts = ["съешь же ещё этих мягких булок " * 5, "いろはにほへと ちりぬるを", made_up("bb", 30, 999)]
+    df = corpus(spark).unionByName(documents(spark, texts, first=1000))
+    kept = {r.doc_id for r in language_id.keep_identified(df).collect()}
+    assert {r.doc_id for r in df.collect()} - kept == {1000, 1001}
