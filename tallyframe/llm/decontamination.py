@@ -8,9 +8,9 @@ every candidate place in one pass over a text, and Myers' bit-parallel edit dist
 The test set is read in blocks of bounded size, each broadcast to all tasks; documents are
 never shuffled.  Letter case and the amount of white space make no difference.
 
-Defined results: null or empty texts match nothing; items of fewer than ``min_chars``
-characters are too common to prove a leak and are left out; an item listed twice is reported
-under both ids.
+Defined results: null or empty texts match nothing; items of fewer than ``SHORT_CHARS``
+characters are found only word for word, as whole words; an item listed twice is reported under
+both ids.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tallyframe.llm.staging import small_batches
 from tallyframe.session import read_table
 
 ERROR_RATE = 0.08
-MIN_CHARS = 32
+SHORT_CHARS = 32
 BLOCK_CHARS = 8_000_000  # of test items searched for at once
 
 MATCHES = "array<struct<item_id: long, distance: int, start: int>>"
@@ -44,6 +44,7 @@ class Item:
     item_id: int
     text: str
     budget: int
+    short: bool
     masks: dict[str, int]
 
 
@@ -60,7 +61,8 @@ def build_index(items: list[tuple[int, str]], error_rate: float) -> ahocorasick.
         masks: dict[str, int] = {}
         for i, char in enumerate(text):
             masks[char] = masks.get(char, 0) | 1 << i
-        item = Item(item_id, text, int(len(text) * error_rate), masks)
+        short = len(text) < SHORT_CHARS
+        item = Item(item_id, text, 0 if short else int(len(text) * error_rate), short, masks)
         for start, end in piece_spans(len(text), item.budget):
             pieces.setdefault(text[start:end], []).append((item, start))
     index = ahocorasick.Automaton()
@@ -94,6 +96,11 @@ def edit_distance_within(item: Item, text: str) -> int:
     return best
 
 
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a word of ``text`` goes on across position ``at``."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def find_items(index: ahocorasick.Automaton, text: str) -> list[dict]:
     """Each item found in a normalized text, with its smallest distance and about where."""
     if not len(index) or not text:
@@ -106,6 +113,8 @@ def find_items(index: ahocorasick.Automaton, text: str) -> list[dict]:
             best = found.get(id(item))
             if best and not best["distance"]:
                 continue
+            if item.short and (cuts_word(text, start) or cuts_word(text, end + 1)):
+                continue
             # hits of one place lie within the budget of each other; one look covers them
             if abs(tried.get(id(item), -(1 << 60)) - start) <= item.budget:
                 continue
@@ -151,9 +160,12 @@ def with_matches(
     benchmark: DataFrame,
     text: str = "text",
     error_rate: float = ERROR_RATE,
-    min_chars: int = MIN_CHARS,
+    min_chars: int = 1,
 ) -> DataFrame:
-    """Add ``matches``: the test items (``item_id``, ``text``) found in each document's whole text."""
+    """Add ``matches``: the test items (``item_id``, ``text``) found in each document's whole text.
+
+    Items of fewer than ``min_chars`` characters are not looked for.
+    """
     small_batches(df)
     context = df.sparkSession.sparkContext
     blocks = item_blocks(benchmark, "item_id", "text", min_chars)
@@ -169,7 +181,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("matches"))
 
 
-def drop_contaminated(df: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents in which no benchmark item was found."""
-    found = with_matches(df.select(F.struct("*").alias("row"), "text"), benchmark)
+def drop_contaminated(df: DataFrame, benchmark: DataFrame, min_chars: int = SHORT_CHARS) -> DataFrame:
+    """Documents in which no benchmark item of at least ``min_chars`` characters was found.
+
+    Shorter items are common phrases too often to cost a document its place; 1 counts them all.
+    """
+    found = with_matches(df.select(F.struct("*").alias("row"), "text"), benchmark, min_chars=min_chars)
     return found.where(F.size("matches") == 0).select("row.*")

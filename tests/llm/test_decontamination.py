@@ -43,7 +43,7 @@ def test_leaks_and_odd_rows(spark):
     texts = [None, "", "short", item, "a " + item.upper().replace(" ", "\n ") + " b", item[:40], "clean " * 30_000 + item]
     df = documents(spark, texts).withColumn("item_id", F.lit("x"))
     found = d.with_matches(df, benchmark)
-    assert {r.doc_id: [m.item_id for m in r.matches] for r in found.collect() if r.matches} == {3: [0, 1], 4: [0, 1], 6: [0, 1]}
+    assert {r.doc_id: [m.item_id for m in r.matches] for r in found.collect() if r.matches} == {2: [4], 3: [0, 1], 4: [0, 1], 6: [0, 1]}
     kept = d.drop_contaminated(df, benchmark)
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2, 5}
 
@@ -61,3 +61,12 @@ def test_empty_tables(spark):
     df, none = documents(spark, ["some text"]), spark.createDataFrame([], "item_id long, text string")
     assert d.drop_contaminated(df, none).count() == 1
     assert d.drop_contaminated(df.limit(0), none).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(0, "Who wrote Emma?"), (1, "art")], "item_id long, text string")
+    df = documents(spark, ["so: who  wrote emma? she did", "who wrote emms?", "party, then art.", "smart start", "art"])
+    found = d.with_matches(df, benchmark).collect()
+    assert {r.doc_id: [m.item_id for m in r.matches] for r in found if r.matches} == {0: [0], 2: [1], 4: [1]}
+    assert d.drop_contaminated(df, benchmark).count() == 5
+    assert {r.doc_id for r in d.drop_contaminated(df, benchmark, min_chars=1).collect()} == {1, 3}
