@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyframe.llm.jaccard_join import whole_groups
 from tallyframe.llm.staging import small_batches
@@ -86,13 +86,18 @@ def blocks_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Part]]:
         yield sorted(held, key=lambda p: (p.doc_id, p.check, p.start))
 
 
-def seed_hashes(text: np.ndarray) -> np.ndarray:
-    """A hash of the ``SEED`` bytes from each place on."""
+def eight_bytes(text: np.ndarray, places: np.ndarray | slice, kind: str = "<u8") -> np.ndarray:
+    """The eight bytes from each place on, as a number."""
+    rows = np.lib.stride_tricks.as_strided(text, (len(text) - 7, 8), (1, 1))
+    return np.ascontiguousarray(rows[places]).view(kind)[:, 0]
+
+
+def seed_hashes(text: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``SEED`` bytes from each place on, or from all."""
     count = len(text) - SEED + 1
-    total = np.zeros(count, np.uint64)
+    total = np.zeros(count if places is None else len(places), np.uint64)
     for i, mixer in zip(range(0, SEED, 8), MIXERS):
-        eight = np.lib.stride_tricks.as_strided(text[i:].view(np.uint8), (count, 8), (1, 1))
-        total = (total ^ np.ascontiguousarray(eight).view(np.uint64)[:, 0]) * mixer
+        total = (total ^ eight_bytes(text, slice(i, i + count) if places is None else places + i)) * mixer
         total ^= total >> np.uint64(32)
     return total * MIXERS[3]
 
@@ -142,17 +147,34 @@ def make_plan(docs: DataFrame) -> Plan:
     return Plan(int(-(-size // GROUP_BYTES)) or 1, np.sort(frequent["key"].to_numpy(np.int64).view(np.uint64)))
 
 
-#: Segments of a block for one group, texts compressed; ``sizes`` is 0 for strings that are settled already,
-#: ``counts`` of them from ``starts`` on.
-SEGMENTS = "group int, ids binary, checks binary, starts binary, counts binary, seeds binary, size long, texts binary"
+#: Segments of a block for one group: whose they are (``COLUMNS``), and their texts.  Without texts, the
+#: strings are settled already.
+SEGMENTS = "group int, columns binary, texts binary"
+#: A segment has ``counts`` strings, the first at ``starts``; they elected the seed ``seeds`` bytes further on.
 COLUMNS = ["ids", "checks", "starts", "counts", "seeds"]
-CODEC = "zstd"
+CODEC = pa.Codec("zstd", 3)
+
+
+def shrunk(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + CODEC.compress(data, asbytes=True)
+
+
+def restored(data: bytes) -> bytes:
+    return CODEC.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def packed(group: int, columns: list[np.ndarray], texts: bytes | None) -> pa.RecordBatch:
+    # first all lowest bytes, then all second ones: most of the others are alike
+    numbers = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    texts = None if texts is None else shrunk(texts)
+    cells = [pa.array([shrunk(numbers.tobytes())], pa.binary()), pa.array([texts], pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *cells], ["group", "columns", "texts"])
 
 
-def packed(group: int, columns: list[np.ndarray], texts: bytes) -> pa.RecordBatch:
-    data = [pa.array([np.ascontiguousarray(c).tobytes()], pa.binary()) for c in columns]
-    texts = [pa.array([len(texts)]), pa.array([pa.compress(texts, CODEC, asbytes=True)], pa.binary())]
-    return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *data, *texts], ["group", *COLUMNS, "size", "texts"])
+def unpacked(table: pa.Table) -> list[np.ndarray]:
+    rows = [np.frombuffer(restored(c), np.uint8).reshape(len(COLUMNS), 8, -1) for c in table["columns"].to_pylist()]
+    numbers = np.concatenate(rows, axis=2).transpose(0, 2, 1)
+    return list(np.ascontiguousarray(numbers).view(np.int64)[:, :, 0])
 
 
 def ship_segments(shared):
@@ -180,10 +202,10 @@ def ship_segments(shared):
             owners = np.searchsorted(ends, starts, "right")
             first = first_copies(data, starts, starts + counts + LENGTH - 1)
             ids, checks, offsets = (np.array([getattr(p, c) for p in parts])[owners] for c in ("doc_id", "check", "start"))
-            columns = [ids, checks, starts - begins[owners] + offsets, counts, seeds]
+            columns = [ids, checks, starts - begins[owners] + offsets, counts, elected[starts] - starts]
             copies = later_copies(first, columns)
             if len(copies):
-                yield packed(int(seeds[0] % np.uint64(plan.groups)), merged_runs([c[copies] for c in columns]), b"")
+                yield packed(int(seeds[0] % np.uint64(plan.groups)), merged_runs([c[copies] for c in columns]), None)
             kept = np.flatnonzero(first == np.arange(len(first)))
             groups = (seeds[kept] % np.uint64(plan.groups)).astype(np.int64)
             order = np.argsort(groups, kind="stable")
@@ -209,11 +231,11 @@ def later_copies(first: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
 
 def merged_runs(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Segments that follow each other in a document become one."""
-    ids, checks, starts, counts, seeds = columns
+    ids, checks, starts, counts, *others = columns
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1]) | (starts[1:] != starts[:-1] + counts[:-1])
     firsts = np.flatnonzero(new)
-    return [ids[firsts], checks[firsts], starts[firsts], np.add.reduceat(counts, firsts), seeds[firsts]]
+    return [ids[firsts], checks[firsts], starts[firsts], np.add.reduceat(counts, firsts), *(o[firsts] for o in others)]
 
 
 class Beginnings:
@@ -252,8 +274,7 @@ def merge_sort(hashed: Beginnings, suffixes: np.ndarray) -> np.ndarray:
     They are sorted by eight bytes first.  Then sorted runs are merged two by two, in all stretches
     that agree on these bytes at once: each suffix finds its place in the other run by binary search.
     """
-    eight = np.lib.stride_tricks.as_strided(hashed.text, (len(hashed.text) - 7, 8), (1, 1))[suffixes]
-    keys = np.ascontiguousarray(eight).view(">u8")[:, 0].astype(np.uint64)
+    keys = eight_bytes(hashed.text, suffixes, ">u8").astype(np.uint64)
     order = np.argsort(keys, kind="stable")
     suffixes, keys = suffixes[order], keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -315,29 +336,23 @@ def find_repeats(buckets: int):
             groups = table["group"].to_numpy()
             for group in np.unique(groups):
                 own = table.filter(pa.array(groups == group))
-                settled = own.filter(pa.array(own["size"].to_numpy() == 0))
+                settled = own.filter(own["texts"].is_null())
                 if len(settled):
                     yield from told(unpacked(settled))
-                fresh = own.filter(pa.array(own["size"].to_numpy() > 0))
+                fresh = own.filter(own["texts"].is_valid())
                 if len(fresh):
                     yield from told(group_repeats(fresh))
 
     return run
 
 
-def unpacked(table: pa.Table) -> list[np.ndarray]:
-    kinds = [np.int64, np.int64, np.int64, np.int64, np.uint64]
-    return [np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in zip(COLUMNS, kinds)]
-
-
 def group_repeats(table: pa.Table) -> list[np.ndarray]:
     """Runs of repeated strings in a group's segments."""
     ids, checks, starts, counts, seeds = unpacked(table)
-    text = b"".join(
-        pa.decompress(texts, size, CODEC, asbytes=True) for texts, size in zip(table["texts"].to_pylist(), table["size"].to_pylist())
-    )
+    text = b"".join(restored(texts) for texts in table["texts"].to_pylist())
     sizes = counts + LENGTH - 1
     places = np.cumsum(sizes) - sizes
+    seeds = seed_hashes(np.frombuffer(text, np.uint8), places + seeds)
     # only segments whose seed others have too matter
     _, numbers, times = np.unique(seeds, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(times[numbers] > 1)
@@ -348,7 +363,7 @@ def group_repeats(table: pa.Table) -> list[np.ndarray]:
     # a seed may have only copies of one segment
     _, numbers, times = np.unique(seeds[rest], return_inverse=True, return_counts=True)
     rest = rest[times[numbers] > 1]
-    columns = [ids[whole], checks[whole], starts[whole], counts[whole], seeds[whole]]
+    columns = [ids[whole], checks[whole], starts[whole], counts[whole]]
     if len(rest):
         own = np.frombuffer(b"".join([text[a:b] for a, b in zip(places[rest].tolist(), (places + sizes)[rest].tolist())]), np.uint8)
         number = np.repeat(np.arange(len(rest)), counts[rest])
@@ -357,7 +372,7 @@ def group_repeats(table: pa.Table) -> list[np.ndarray]:
         gone = np.flatnonzero(repeated_strings(own, begins[number] + offset))
         if len(gone):
             number, offset = number[gone], offset[gone]
-            found = [ids[rest][number], checks[rest][number], starts[rest][number] + offset, np.ones(len(gone), np.int64), seeds[rest][number]]
+            found = [ids[rest][number], checks[rest][number], starts[rest][number] + offset, np.ones(len(gone), np.int64)]
             columns = [np.concatenate(both) for both in zip(columns, merged_runs(found))]
     return columns
 
@@ -384,7 +399,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if doc_id is None:
                 read_repeats(batch["repeats"][i].as_py(), repeats)
             else:
-                text = (batch["text"][i].as_py() or "").encode()
+                text = restored(batch["text"][i].as_py())
                 runs = repeats.get((doc_id, check))
                 cut.append(cut_text(text, runs) if runs else (text, len(text), 0, 0))
         kept, *numbers = zip(*cut) if cut else ((), (), (), ())
@@ -393,6 +408,13 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def shrink_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: compress texts for the way to their bucket."""
+    for batch in batches:
+        texts = [shrunk(text.as_py() or b"") for text in batch["text"].cast(pa.binary())]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
 def read_repeats(row: dict, repeats: dict) -> None:
     """Add what one group says to the runs of its documents."""
     ids, checks, starts, counts = (np.frombuffer(row[name], np.int64) for name in COLUMNS[:4])
@@ -421,6 +443,8 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     others = F.struct(*[F.col(c) for c in df.columns if c != text])
     rows = df.select(others.alias("row"), own_id, F.xxhash64(text).alias("check"), F.col(text).alias("text"))
     rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)).cast("int"))
+    shipped = StructType([f if f.name != "text" else StructField("text", BinaryType()) for f in rows.schema])
+    rows = rows.mapInArrow(shrink_texts, shipped)
     said = repeats.select("bucket", F.struct(*COLUMNS[:4]).alias("repeats"))
     both = said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
     result = StructType([both.schema["row"]]).add("kept", "binary")
