@@ -15,6 +15,7 @@ repeated rows count each.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -33,7 +34,7 @@ from tallyframe.session import checkpointed, read_table
 
 LONGEST = 4
 #: Bytes of text whose suffixes a task counts before it passes them on, and those that make up a group.
-BLOCK_BYTES, GROUP_BYTES = 8_000_000, 24_000_000
+BLOCK_BYTES, GROUP_BYTES = 8_000_000, 12_000_000
 #: A prefix that starts more than this part of a group's suffixes is split further ...
 SHARE = 8
 #: ... but no more prefixes of each length than this, so that every task can hold the list.
@@ -74,11 +75,14 @@ def sorted_rows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(ranks[order], prepend=-1))
 
 
+def split_words(text: bytes) -> pa.Array:
+    return pc.ascii_split_whitespace(pa.array([text], pa.binary()).view(pa.string())).values
+
+
 def block_suffixes(texts: list[bytes]) -> Suffixes | None:
     """The suffixes of all pieces of these texts."""
     marked = MARK.join(texts).translate(CLEANED).replace(MARK, b" " + MARK + b" ")
-    data = b" ".join([MARK, marked, MARK])
-    words = pc.ascii_split_whitespace(pa.array([data], pa.binary()).view(pa.string())).values.dictionary_encode()
+    words = split_words(b" ".join([MARK, marked, MARK])).dictionary_encode()
     # the mark comes first, so it has number 0
     codes = np.append(words.indices.to_numpy(), np.zeros(LONGEST, np.int32))
     starts = np.flatnonzero(codes)
@@ -119,22 +123,20 @@ def prefix_hashes(suffixes: Suffixes) -> list[np.ndarray]:
 def language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Suffixes]]:
     """The suffixes of each language, a few megabytes of text at a time."""
     held: dict[str, list[bytes]] = {}
-    size = 0
-
-    def counted() -> Iterator[tuple[str, Suffixes]]:
-        for lang in list(held):
-            if suffixes := block_suffixes(held.pop(lang)):
-                yield lang, suffixes
-
+    sizes: Counter[str] = Counter()
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
             for part in short_parts(text.as_py()):
                 held.setdefault(lang, []).append(part)
-                size += len(part)
-                if size >= BLOCK_BYTES:
-                    yield from counted()
-                    size = 0
-    yield from counted()
+                sizes[lang] += len(part)
+                if sizes.total() >= BLOCK_BYTES:
+                    most = max(sizes, key=sizes.get)
+                    del sizes[most]
+                    if suffixes := block_suffixes(held.pop(most)):
+                        yield most, suffixes
+    for lang, texts in held.items():
+        if suffixes := block_suffixes(texts):
+            yield lang, suffixes
 
 
 def frequent_prefixes(least: float):
@@ -199,9 +201,9 @@ def ship_suffixes(shared):
     return run
 
 
-def merged_suffixes(rows: list[dict]) -> tuple[Suffixes, np.ndarray]:
-    """The suffixes of several blocks together, and the length of each one's prefix."""
-    named = [pa.array(row["words"].split(b" "), pa.binary()) for row in rows]
+def merged_suffixes(rows: list[dict]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes of several blocks together: words, codes and counts, and the length of each one's prefix."""
+    named = [split_words(row["words"]) for row in rows]
     words = pa.chunked_array(named).combine_chunks().dictionary_encode()
     numbers = np.split(words.indices.to_numpy(), np.cumsum([len(own) for own in named])[:-1])
     codes = np.concatenate([own[np.frombuffer(row["codes"], np.int32).reshape(LONGEST, -1).T] for own, row in zip(numbers, rows)])
@@ -210,7 +212,7 @@ def merged_suffixes(rows: list[dict]) -> tuple[Suffixes, np.ndarray]:
     order, starts = sorted_rows(codes)
     totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
     first = order[starts]
-    return Suffixes(np.array(words.dictionary.to_pylist(), object), codes[first], totals), lengths[first]
+    return words.dictionary, codes[first], totals, lengths[first]
 
 
 def count_nodes(least: int):
@@ -222,18 +224,18 @@ def count_nodes(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             for (_, lang), rows in groupby(table.to_pylist(), itemgetter("group", "lang")):
-                suffixes, lengths = merged_suffixes(list(rows))
-                codes, names = suffixes.codes, suffixes.words
-                phrases, counts, sizes = [""], [suffixes.counts.sum()], [0]
+                words, codes, leaves, lengths = merged_suffixes(list(rows))
+                phrases, counts, sizes = [""], [leaves.sum()], [0]
                 differs = np.zeros(len(codes), bool)
                 differs[0] = True
                 for depth in range(1, LONGEST + 1):
                     column = codes[:, depth - 1]
                     differs[1:] |= column[1:] != column[:-1]
                     starts = np.flatnonzero(differs)
-                    totals = np.add.reduceat(suffixes.counts, starts)
+                    totals = np.add.reduceat(leaves, starts)
                     kept = (column[starts] > 0) & ((totals >= least) | (lengths[starts] > depth))
-                    phrases += [b" ".join(names[codes[at, :depth]]).decode() for at in starts[kept]]
+                    named = words.take(pa.array(codes[starts[kept], :depth].reshape(-1))).to_pylist()
+                    phrases += [" ".join(named[i : i + depth]) for i in range(0, len(named), depth)]
                     counts += totals[kept].tolist()
                     sizes += [depth] * int(kept.sum())
                 columns = [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())]
