@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# A wall-clock time written yyyy-MM-dd HH:mm:ss, or a date written yyyy-MM-dd (midnight).
-WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# A wall-clock time written yyyy-MM-dd HH:mm:ss, or a date written yyyy-MM-dd (midnight).  The pattern
+# ends with \z since $ would also match before a line break.
+WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -454,7 +454,7 @@ def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments, their value and its share of the month's value, per purchase month and type."""
     months = current_orders(orders, ["order_purchase_timestamp"]).select(
-        "order_id", year_month("order_purchase_timestamp").alias("year_month")
+        "order_id", year_month(wallclock_from_text("order_purchase_timestamp")).alias("year_month")
     )
     mix = (
         payments.join(months, "order_id")

@@ -10,7 +10,7 @@ summary rows, country rows and a quarantine of rejected replies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import payloads
@@ -27,13 +27,18 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["response_id"])
 
 
+def has_status_200() -> Column:
+    """Whether the status is 200; an unknown status is not."""
+    return F.col("status_code").eqNullSafe(200)
+
+
 def with_outcome(replies: DataFrame) -> DataFrame:
     """Each distinct reply with its parsed body ``v`` and ``outcome``: accepted,
     bad_status or bad_body.  The body is parsed once, here."""
     v = F.col("v")
     ok_body = v.isNotNull() & payloads.is_json_object("body")
     outcome = (
-        F.when(F.col("status_code") != 200, "bad_status")
+        F.when(~has_status_200(), "bad_status")
         .when(~ok_body, "bad_body")
         .otherwise("accepted")
     )
@@ -51,7 +56,7 @@ def accepted(replies: DataFrame) -> DataFrame:
 def status_split(replies: DataFrame) -> DataFrame:
     """Every distinct reply with its status and whether it was accepted (status 200)."""
     return distinct_replies(replies).select(
-        "response_id", "status_code", (F.col("status_code") == 200).alias("accepted")
+        "response_id", "status_code", has_status_200().alias("accepted")
     )
 
 
@@ -198,5 +203,5 @@ def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATUS_SPLIT_SQL = """
-SELECT DISTINCT response_id, status_code, status_code = 200 AS accepted FROM api_responses
+SELECT DISTINCT response_id, status_code, coalesce(status_code = 200, false) AS accepted FROM api_responses
 """
