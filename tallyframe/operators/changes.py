@@ -52,6 +52,21 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     )
 
 
+def copies_changed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every distinct row that one table has more copies of than the other: ``copies_before`` and ``copies_after``.
+
+    Rows are compared as wholes, NULLs being equal, so no key is needed.  Copies are counted on every
+    partition before the shuffle; the two tables are never joined.
+    """
+    both = before.select("*", F.lit(1).alias("_c_before"), F.lit(0).alias("_c_after")).unionByName(
+        after.select("*", F.lit(0).alias("_c_before"), F.lit(1).alias("_c_after"))
+    )
+    counts = both.groupBy(*before.columns).agg(
+        F.sum("_c_before").alias("copies_before"), F.sum("_c_after").alias("copies_after")
+    )
+    return counts.where("copies_before != copies_after")
+
+
 ColumnRef = Callable[[str], Column]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "dine_menu", "dine_orders", "mp_customers", "mp_orders", "mp_order_items", "mp_payments",
     "mp_products", "mp_sellers", "mp_geo", "outlet_stock", "telco_churn", "api_responses",
-    "customer", "orders", "nation", "region", "supplier", "part", "lineitem", "documents",
+    "customer", "orders", "nation", "region", "supplier", "part", "lineitem", "documents", "events",
 ]
 
 
