@@ -418,6 +418,14 @@ class VersionedTable:
         finally:
             source.unpersist()
 
+    def rework(
+        self, operation: str, hits: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame],
+        parameters: Mapping[str, str],
+    ) -> int:
+        """Replace the data folders that hold any of ``hits(rows)`` by ``change(their rows)``, which may
+        add rows; all other folders stay."""
+        return self._rewrite(operation, hits, change, parameters, adds_rows=True)
+
     def restore(self, version: int) -> int:
         """Make ``version`` current again, as a new version that reuses its data."""
         old = self._entry(version)
