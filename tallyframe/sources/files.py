@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.sources.typing import safe_names
+from tallyframe.tables.catalog import store_table
+
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
@@ -83,3 +86,22 @@ def read_csv_multiline(
     """
     opts = {**MULTILINE_CSV_OPTIONS, **options}
     return spark.read.schema(_as_struct(schema)).options(**opts).csv(path)
+
+
+def load_csv_exports(spark: SparkSession, path: str, name: str, root: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Load CSV exports whose headers contain spaces into table ``name``, with underscores instead.
+
+    Types are inferred unless a ``schema`` for the cleaned names is given.  The header is checked before
+    anything is written: names that clash once cleaned, or that the schema doesn't have, are an error.
+    """
+    raw = spark.read.options(**MULTILINE_CSV_OPTIONS | {"header": "false"}).csv(path).first()
+    if raw is None:
+        raise ValueError(f"{path} has no header")
+    names = safe_names([cell or "" for cell in raw])
+    if schema is None:
+        rows = spark.read.options(**MULTILINE_CSV_OPTIONS, inferSchema=True).csv(path).toDF(*names)
+    elif names != _as_struct(schema).names:
+        raise ValueError(f"{path} has the columns {names}, not {_as_struct(schema).names}")
+    else:
+        rows = read_csv_multiline(spark, path, schema)
+    return store_table(spark, rows, name, root)

@@ -73,9 +73,11 @@ def typed_columns(names: Sequence[str], types: Sequence[str], cells: str = "cell
 
 
 def safe_names(header: Sequence[str]) -> list[str]:
-    """Header names with every space replaced by an underscore; collisions are an error."""
+    """Header names with every space replaced by an underscore; names that are then equal but for
+    case are an error."""
     names = [h.replace(" ", "_") for h in header]
-    clashes = sorted({n for n in names if names.count(n) > 1})
+    lower = [n.lower() for n in names]
+    clashes = sorted({n for n in names if lower.count(n.lower()) > 1})
     if clashes:
         raise ValueError(f"header names collide after replacing spaces: {clashes}")
     return names

@@ -7,9 +7,11 @@ import pytest
 
 from tallyframe.plans import dine
 from tallyframe.sources.archives import read_zip_csv
-from tallyframe.sources.files import read_csv_multiline, read_declared
+from tallyframe.session import shared_root
+from tallyframe.sources.files import load_csv_exports, read_csv_multiline, read_declared
 from tallyframe.sources.typing import safe_names
 from tallyframe.sources.workbooks import read_workbooks
+from tests.conftest import assert_same_rows
 
 
 def test_declared_csv_keeps_rows_with_bad_fields(spark, tmp_path):
@@ -101,3 +103,22 @@ def test_header_names_that_collide_fail():
     assert safe_names(["a b", "c"]) == ["a_b", "c"]
     with pytest.raises(ValueError):
         safe_names(["a b", "a_b"])
+
+
+def test_exports_with_spaces_in_their_header(spark, tmp_path):
+    # made up: quotes, a line break and outer spaces inside texts, and an empty text beside a missing one
+    (tmp_path / "a.csv").write_text('item id,Unit price\n" a ""b""\nc",1.5\n"",2.0\n,\n')
+    (tmp_path / "b.csv").write_text('item id,Unit price\nx,3.5\n')
+    got = load_csv_exports(spark, str(tmp_path), "spaced_export", f"{shared_root(spark)}/exports")
+    assert dict(got.dtypes) == {"item_id": "string", "Unit_price": "double"}
+    assert_same_rows(got, [(' a "b"\nc', 1.5), ("", 2.0), (None, None), ("x", 3.5)])
+    again = load_csv_exports(spark, str(tmp_path), "spaced_export", f"{shared_root(spark)}/exports", "item_id string, Unit_price float")
+    assert again.count() == 4 and spark.table("spaced_export").dtypes[1] == ("Unit_price", "float")
+
+
+@pytest.mark.parametrize("header", ["item id,item_id", "item id,ITEM_ID", "a b,a b"])
+def test_clashing_headers_write_nothing(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(ValueError, match="collide"):
+        load_csv_exports(spark, str(tmp_path), "clashing_export", f"{shared_root(spark)}/exports")
+    assert not spark.catalog.tableExists("clashing_export")
