@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,9 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", bits: int = 16
 
     small_batches(df)
     rows = df.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
+    labels = rows.select("label").distinct().limit(MAX_LANGUAGES + 1).count()
+    if labels > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} labels; so many languages don't fit the broadcast model")
     sums = (
         rows.mapInArrow(count, "language string, bucket int, n long")
         .groupBy("language", "bucket")
@@ -91,8 +95,6 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", bits: int = 16
         .toPandas()
     )
     languages = tuple(sorted(sums["language"].unique()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} labels; at most {MAX_LANGUAGES} languages fit the broadcast model")
     counts = np.zeros((1 << bits, len(languages)))
     counts[sums["bucket"], np.searchsorted(languages, sums["language"])] = sums["n"]
     counts += 0.5
@@ -167,15 +169,18 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_identified(df: DataFrame, min_score: float = 0.3, slack: float = 1.0) -> DataFrame:
+def keep_identified(df: DataFrame, min_score: float = 0.3, margin: float = 1.5) -> DataFrame:
     """Documents whose language is clear, by a model fitted on their own labels.
 
     Texts without letters and texts whose best language is less likely than ``min_score`` go.  So do
-    texts in none of the learned languages: those that fit their best language worse than every
-    labelled text does, by more than ``slack``, which allows for texts that the model has not seen.
+    texts in none of the learned languages: those whose n-grams are on average not ``e ** margin`` times
+    as likely in their best language as they would be if all n-grams were equally likely.  No single label
+    can move that bound, and a language with hardly any text is itself close to the even spread.
+    Without any label there is nothing to compare with, and all texts with letters stay.
     """
     model = train(df)
-    worst = identify(df.where(F.col("lang").isNotNull()).select("text"), model).agg(F.min("fit")).first()[0]
+    if not model.languages:
+        return df.where(F.col("text").rlike(r"\p{L}"))
     found = identify(df.select(F.struct("*").alias("row"), "text"), model)
-    fits = F.col("fit") >= F.lit(worst).cast("double") - slack
+    fits = F.col("fit") >= margin - model.bits * log(2)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score) & fits).select("row.*")

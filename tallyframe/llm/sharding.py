@@ -20,39 +20,35 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.session import checkpointed, read_table
 
 CELL_ROWS = 1 << 17
+FEW_ROWS = 64
 #: Bits of monotonically_increasing_id() that number the rows of one partition.
 ROW_BITS = 33
 
 
-def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """How many of ``drawn`` rows out of ``good + bad`` are good.
+def split_counts(rng: np.random.Generator, sizes: np.ndarray, drawn: int) -> np.ndarray:
+    """Draw ``drawn`` rows out of cells of the given sizes, without putting any back; the number from each cell.
 
-    Beyond the sizes that numpy takes, the normal distribution of the same mean and variance
-    stands in; at a billion rows the two can't be told apart.
+    Every row is drawn with the same chance first, which gives about as many as wanted.  The few too many
+    are then drawn out of these, or the few that are missing out of the others, in the same way.  However
+    many rows there are, that ends after a few rounds with some rows that are drawn one by one.
     """
-    total = good + bad
-    if total < 10**9:
-        return int(rng.hypergeometric(good, bad, drawn))
-    mean = drawn * good / total
-    spread = (mean * (bad / total) * ((total - drawn) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), drawn - bad, 0), good, drawn))
-
-
-def split_counts(rng: np.random.Generator, sizes: np.ndarray, drawn: int) -> np.ndarray:
-    """Draw ``drawn`` rows out of cells of the given sizes; the number from each cell."""
-    taken = np.zeros_like(sizes)
-    rest = int(sizes.sum())
-    for cell, size in enumerate(sizes.tolist()):
-        rest -= size
-        taken[cell] = hypergeometric(rng, size, rest, drawn)
-        drawn -= int(taken[cell])
-    return taken
+    total = int(sizes.sum())
+    if 2 * drawn > total:
+        return sizes - split_counts(rng, sizes, total - drawn)
+    if drawn <= FEW_ROWS:
+        rows = rng.choice(total, drawn, replace=False, shuffle=False)
+        return np.bincount(np.searchsorted(np.cumsum(sizes), rows, "right"), minlength=len(sizes))
+    taken = rng.binomial(sizes, drawn / total)
+    extra = int(taken.sum()) - drawn
+    if extra > 0:
+        return taken - split_counts(rng, taken, extra)
+    return taken + split_counts(rng, sizes - taken, -extra)
 
 
 def matrix_row(partition: int, ends: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
@@ -80,6 +76,13 @@ def cell_sizes(rows: int, shards: int, cell_rows: int) -> tuple[np.ndarray, int]
     return cells.ravel(), each
 
 
+def first_slot(cell: Column, rows: int, shards: int, cells_per_shard: int) -> Column:
+    """Where a cell starts in its shard: the first shards have one more row, and so do the first cells."""
+    shard, place = F.floor(cell / cells_per_shard), cell % cells_per_shard
+    shard_rows = rows // shards + (shard < rows % shards).cast("long")
+    return place * F.floor(shard_rows / cells_per_shard) + F.least(place, shard_rows % cells_per_shard)
+
+
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (position in the shard, gapless from 0)."""
     kept = checkpointed(df.select(F.struct("*").alias("row")))
@@ -101,13 +104,11 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, cell_rows: in
         drawn = order[where & ((1 << ROW_BITS) - 1)]
         return pa.array(np.searchsorted(bounds, drawn, side="right").astype(np.int32))
 
-    starts = np.concatenate([np.cumsum(s) - s for s in sizes.reshape(shards, cells_per_shard)])
-    first_slot = F.element_at(F.lit(starts.tolist()), F.col("cell") + 1)
     shuffled = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "place"), "place")
     return (
         kept.withColumn("place", place)
         .withColumn("cell", deal("place"))
-        .withColumn("slot", first_slot + F.row_number().over(shuffled) - 1)
+        .withColumn("slot", first_slot(F.col("cell"), int(ends[-1]), shards, cells_per_shard) + F.row_number().over(shuffled) - 1)
         .select("row.*", F.expr(f"int(cell div {cells_per_shard})").alias("shard"), F.col("slot").cast("long"))
     )
 

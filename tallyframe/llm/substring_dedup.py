@@ -14,7 +14,7 @@ its full length is too many is settled by a plain minimum instead.
 
 Words are runs of bytes other than space and U+0009 to U+000D.  Defined results: null texts have
 no words; texts shorter than the window stay whole; rows that share an id don't affect each
-other; rows without an id count as the last documents.
+other, also when their texts are equal; rows without an id count as the last documents.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ WINDOW = 13
 GROUP_BYTES = 16_000_000
 #: A prefix is too frequent if it has more than one in so many of a group's suffixes.
 SHARES = 8
+#: About so many prefixes of each length are split further at most, so that every task can hold the list.
+MOST_PREFIXES = 1 << 20
 SHIPPED_WORDS = 1 << 20
 LAST_ID = (1 << 63) - 1
 
@@ -161,7 +163,7 @@ def make_plan(docs: DataFrame) -> Plan:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     plan = Plan(int(-(-size // GROUP_BYTES)) or 1)
     counts = docs.mapInArrow(tally_prefixes(plan.groups), "length int, key long, n long")
-    limit = GROUP_BYTES // 6 // (2 * SHARES)
+    limit = max(GROUP_BYTES // 6 // (2 * SHARES), size // 6 // MOST_PREFIXES)
     rows = counts.groupBy("length", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= limit).toPandas()
     for length, keys in rows.groupby("length")["key"]:
         plan.frequent[length - 1] = np.sort(keys.to_numpy().view(np.uint64))
@@ -189,7 +191,7 @@ def ship_suffixes(shared):
             groups = np.concatenate([assign_groups(h, plan) for _, _, h in docs])
             owner = np.repeat(np.arange(len(docs)), [len(h) - WINDOW + 1 for _, _, h in docs])
             ids = np.array([doc_id for doc_id, _, _ in docs])
-            checks = np.array([check for _, check, _ in docs], np.int32)
+            checks = np.array([check for _, check, _ in docs])
             order = np.argsort(groups, kind="stable")
             order = order[groups[order] >= 0]
             present, starts = np.unique(groups[order], return_index=True)
@@ -215,7 +217,7 @@ def mark_repeats(buckets: int):
                 rows = table.slice(int(np.searchsorted(groups, group)), int((groups == group).sum()))
                 ids, checks, counts, prints = (
                     np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in rows[name]])
-                    for name, kind in (("ids", np.int64), ("checks", np.int32), ("counts", np.int32), ("prints", np.uint64))
+                    for name, kind in (("ids", np.int64), ("checks", np.int64), ("counts", np.int32), ("prints", np.uint64))
                 )
                 repeated = repeated_suffixes(ids, counts, prints)
                 ends = np.cumsum(counts)
@@ -297,7 +299,7 @@ def cut_texts(shared, text: str):
 def read_repeats(row: dict, repeats: dict[tuple[int, int], dict[int, np.ndarray]]) -> None:
     """Add one group's flags to those of its documents."""
     ids, checks, counts = (
-        np.frombuffer(row[name], kind) for name, kind in (("ids", np.int64), ("checks", np.int32), ("counts", np.int32))
+        np.frombuffer(row[name], kind) for name, kind in (("ids", np.int64), ("checks", np.int64), ("counts", np.int32))
     )
     flags = np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=int(counts.sum())).astype(bool)
     for key, own in zip(zip(ids.tolist(), checks.tolist()), np.split(flags, np.cumsum(counts)[:-1])):
@@ -309,7 +311,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``n_words`` and ``n_removed``."""
     small_batches(df)
     own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
-    docs = df.select(own_id.alias("id"), F.hash(own_id, text).alias("check"), F.col(text).alias("text"))
+    docs = df.select(own_id.alias("id"), F.xxhash64(text).alias("check"), F.col(text).alias("text"))
     plan = make_plan(docs)
     shared = df.sparkSession.sparkContext.broadcast(plan)
     repeats = (
@@ -319,8 +321,8 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .mapInArrow(mark_repeats(plan.buckets), REPEATS)
     )
     # a bucket's repeats come first, then its documents one by one
-    rows = df.select(F.struct("*").alias("row"), own_id.alias("id"), F.hash(own_id, text).alias("check"))
-    rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)))
+    rows = df.select(F.struct("*").alias("row"), own_id.alias("id"), F.xxhash64(text).alias("check"))
+    rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)).cast("int"))
     said = repeats.select("bucket", F.struct("group", "ids", "checks", "counts", "flags").alias("repeats"))
     both = said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
     result = StructType([both.schema["row"]]).add("kept", "string").add("n_words", "long").add("n_removed", "long")

@@ -31,8 +31,6 @@ RULES = {
 TRAINING_ROWS = 20_000
 TRAINING_PARTS = 4
 TREES, DEPTH = 12, 4
-#: Buckets that the values of one feature are hashed to; the model holds a share for each.
-VALUE_BUCKETS = 1024
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -95,17 +93,25 @@ def segments(path: Column) -> Column:
     return F.array_remove(F.split(path, "/"), "")
 
 
-def blocked_shares(labelled: DataFrame, key: str) -> Column:
-    """How often URLs with a row's value of ``key`` are blocked, over all labelled rows.
+def with_blocked_share(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add how often labelled rows with a row's value of ``key`` are blocked, -1 for values without any.
 
-    Values that fall into the same of ``VALUE_BUCKETS`` buckets count together, so that the model
-    covers all values whatever their number; -1 stands for buckets without labelled rows.
+    Each half of the labelled rows sees the shares of the other half only: the trees would otherwise learn
+    from a share that already holds the answer.  Every value has its own share, however many there are.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(VALUE_BUCKETS)).cast("int")
-    shares = [-1.0] * VALUE_BUCKETS
-    for found, share in labelled.groupBy(bucket).agg(F.avg("label")).collect():
-        shares[found] = share
-    return F.element_at(F.lit(shares), bucket + 1)
+    counts = [
+        F.sum(F.when(F.col("half") == half, value)).alias(f"_{what}_{half}")
+        for half in (0, 1)
+        for what, value in (("blocked", F.col("label")), ("all", F.lit(1)))
+    ]
+    shares = rows.where("label is not null").groupBy(key).agg(*counts)
+    blocked, every = (
+        F.when(F.col("label").isNull() | (F.col("half") == 1), F.coalesce(f"_{what}_0", F.lit(0))).otherwise(0)
+        + F.when(F.col("label").isNull() | (F.col("half") == 0), F.coalesce(f"_{what}_1", F.lit(0))).otherwise(0)
+        for what in ("blocked", "all")
+    )
+    joined = rows.join(shares, key, "left").withColumn(name, F.coalesce(F.try_divide(blocked, every), F.lit(-1.0)))
+    return joined.drop(*[f"_{what}_{half}" for what in ("blocked", "all") for half in (0, 1)])
 
 
 def judge(df: DataFrame, rules: dict[str, str], url: str = "url", seed: int = 0) -> DataFrame:
@@ -118,6 +124,7 @@ def judge(df: DataFrame, rules: dict[str, str], url: str = "url", seed: int = 0)
         .withColumns(
             {
                 "label": labels[F.col("rule")],
+                "half": F.pmod(F.xxhash64("url"), F.lit(2)),
                 "suffix": F.substring_index("host", ".", -1),
                 "segment": F.element_at(F.concat(segments(F.col("path")), F.array(F.lit(""))), 1),
             }
@@ -129,16 +136,14 @@ def judge(df: DataFrame, rules: dict[str, str], url: str = "url", seed: int = 0)
     if both[1] == both[2]:
         return rows.select("row", "host", "path", "rule", verdict.otherwise("allow").alias("verdict"))
 
-    features = {
-        "suffix_blocked": blocked_shares(labelled, "suffix"),
-        "segment_blocked": blocked_shares(labelled, "segment"),
-        **lexical_features(F.col("url"), F.col("host"), F.col("path")),
-    }
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    sample = labelled.sample(min(1.0, TRAINING_ROWS / both[0]), seed).withColumns(features)
-    examples = checkpointed(assembler.transform(sample).select("features", "label").coalesce(TRAINING_PARTS))
+    for key in ("suffix", "segment"):
+        rows = with_blocked_share(rows, key, f"{key}_blocked")
+    lexical = lexical_features(F.col("url"), F.col("host"), F.col("path"))
+    assembler = VectorAssembler(inputCols=["suffix_blocked", "segment_blocked", *lexical], outputCol="features")
+    sample = rows.where("label is not null").sample(min(1.0, TRAINING_ROWS / both[0]), seed).withColumns(lexical)
+    examples = checkpointed(assembler.transform(sample).select("features", "label").repartition(TRAINING_PARTS))
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=seed).fit(examples)
-    judged = trees.transform(assembler.transform(rows.withColumns(features)))
+    judged = trees.transform(assembler.transform(rows.withColumns(lexical)))
     verdict = verdict.when(F.col("prediction") == 1, "block").otherwise("allow")
     return judged.select("row", "host", "path", "rule", verdict.alias("verdict"))
 

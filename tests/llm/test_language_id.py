@@ -63,3 +63,14 @@ def test_filter_drops_languages_that_were_not_learned(spark):
     df = corpus(spark).unionByName(documents(spark, texts, first=1000))
     kept = {r.doc_id for r in language_id.keep_identified(df).collect()}
     assert {r.doc_id for r in df.collect()} - kept == {1000, 1001}
+
+
+def test_odd_labels_change_nothing_and_no_labels_reject_nothing(spark):
+    # made up: texts in scripts that no label covers, and labels on a single letter
+    foreign = documents(spark, ["съешь же ещё этих мягких булок " * 5, "いろはにほへと ちりぬるを", "12"], first=1000)
+    odd = documents(spark, ["Ω", "Ω Ж"], first=2000, lang=["aa", "new"])
+    df = corpus(spark).unionByName(foreign)
+    kept = {r.doc_id for r in language_id.keep_identified(df.unionByName(odd)).collect()}
+    assert {r.doc_id for r in df.collect()} - kept == {1000, 1001, 1002}
+    assert {r.doc_id for r in language_id.keep_identified(foreign).collect()} == {1000, 1001}
+    assert language_id.keep_identified(foreign.limit(0)).count() == 0

@@ -39,10 +39,22 @@ def test_counts_follow_a_uniform_shuffle():
     assert np.allclose(draws.var(axis=0), expected, rtol=0.15)
 
 
-def test_beyond_a_billion_rows_counts_stay_exact():
-    rng = np.random.default_rng(1)
-    taken = sharding.split_counts(rng, np.array([3 * 10**9, 1, 2 * 10**9]), 4 * 10**9)
-    assert taken.sum() == 4 * 10**9 and (taken <= [3 * 10**9, 1, 2 * 10**9]).all()
+def test_beyond_a_billion_rows_counts_are_drawn_the_same_way():
+    sizes, drawn = np.array([3 * 10**9, 1, 2 * 10**9, 10**10]), 4 * 10**9
+    draws = np.array([sharding.split_counts(np.random.default_rng(seed), sizes, drawn) for seed in range(2000)])
+    assert (draws.sum(axis=1) == drawn).all() and (draws >= 0).all() and (draws <= sizes).all()
+    share, total = sizes / sizes.sum(), sizes.sum()
+    spread = np.sqrt(drawn * share * (1 - share) * (total - drawn) / (total - 1))
+    assert (abs(draws.mean(axis=0) - drawn * share) < 5 * spread / np.sqrt(2000)).all()
+    assert np.allclose(draws.std(axis=0), spread, rtol=0.1)
+
+
+def test_draws_have_the_exact_distribution():
+    sizes, drawn = np.array([150, 90, 60]), 130
+    rng, exact = np.random.default_rng(5), np.random.default_rng(6)
+    ours = Counter(int(sharding.split_counts(rng, sizes, drawn)[0]) for _ in range(20_000))
+    theirs = Counter(exact.hypergeometric(150, 150, drawn, 20_000).tolist())
+    assert all(abs(ours[n] - theirs[n]) < 5 * (theirs[n] + ours[n]) ** 0.5 + 5 for n in ours | theirs)
 
 
 def test_fewer_rows_than_shards_and_none(spark):

@@ -59,3 +59,13 @@ def test_shared_and_missing_ids(spark):
     got = sorted((r.doc_id or 99, r.n_removed) for r in s.remove_repeats(df).select("row.doc_id", "n_removed").collect())
     assert got == [(5, 0), (5, 0), (5, 0), (99, 20)]
     assert s.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_very_many_rows_without_an_id(spark):
+    # made up: 100,000 short texts and two that share a passage, none with an id
+    passage = " ".join(words(20, 1))
+    texts = spark.range(100_000).selectExpr("concat_ws(' ', transform(sequence(1, 14), i -> id * i)) AS text")
+    both = spark.createDataFrame([(passage,), (passage + " more",)], "text string")
+    df = texts.unionByName(both).selectExpr("CAST(NULL AS long) AS doc_id", "text")
+    total = s.remove_repeats(df).agg(F.count("*"), F.sum("n_removed")).first()
+    assert tuple(total) == (100_002, 0)
