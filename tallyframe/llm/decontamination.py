@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.staging import small_batches
-from tallyframe.session import read_table
+from tallyframe.session import checkpointed, read_table
 
 ERROR_RATE = 0.08
 SHORT_CHARS = 32
@@ -129,7 +129,7 @@ def find_items(index: ahocorasick.Automaton, text: str) -> list[dict]:
     return sorted(found.values(), key=lambda match: match["item_id"])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _index_of(shared: Broadcast, error_rate: float) -> ahocorasick.Automaton:
     return build_index(shared.value, error_rate)
 
@@ -164,14 +164,19 @@ def with_matches(
 ) -> DataFrame:
     """Add ``matches``: the test items (``item_id``, ``text``) found in each document's whole text.
 
-    Items of fewer than ``min_chars`` characters are not looked for.
+    Items of fewer than ``min_chars`` characters are not looked for.  A column named ``matches`` is replaced.
+    Each block of items has a pass over the documents of its own, so a worker builds each index once.
     """
     small_batches(df)
     context = df.sparkSession.sparkContext
-    blocks = item_blocks(benchmark, "item_id", "text", min_chars)
-    return df.withColumn(
-        "matches", F.concat(*(item_search(context.broadcast(items), error_rate)(F.col(text)) for items in blocks))
-    )
+    found = None
+    for items in item_blocks(benchmark, "item_id", "text", min_chars):
+        matches = item_search(context.broadcast(items), error_rate)(F.col(text))
+        if found is None:
+            found = df.withColumn("matches", matches)
+        else:
+            found = checkpointed(found).withColumn("matches", F.concat("matches", matches))
+    return found
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
