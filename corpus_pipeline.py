@@ -34,9 +34,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their token ids, and whether these decode to the very text."""
+    """Documents with their ``token_ids``, and ``lossless``: whether these decode to the very text.
+
+    Columns that have these names already are replaced.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.round_trip(docs).withColumn("lossless", F.col("decoded") == text).drop("decoded")
+    decoded = bpe.decode(bpe.encode(docs), data="_decoded_bytes")
+    return decoded.withColumn("lossless", F.col("_decoded_bytes") == text).drop("_decoded_bytes")
 
 
 STAGES = [
