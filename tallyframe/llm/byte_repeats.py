@@ -23,12 +23,12 @@ share both id and text count as one document, so none of them goes because of th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -113,8 +113,8 @@ def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_come[:count], so_far[width - 1 : width - 1 + count])
 
 
-def elected_seeds(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The place of the seed that the string from each place on elects."""
+def elected_seeds(hashes: np.ndarray, frequent: np.ndarray, choice: int = CHOICE) -> np.ndarray:
+    """The place of the seed that the string from each place on elects out of its first ``choice`` ones."""
     ranked = hashes >> np.uint64(1)
     if len(frequent):
         # a table of the first bits tells most seeds apart from the frequent ones
@@ -124,7 +124,7 @@ def elected_seeds(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         ranked[maybe[np.isin(hashes[maybe], frequent)]] |= np.uint64(1 << 63)
     low = np.uint64((1 << PLACE_BITS) - 1)
     ranked = ranked & ~low | np.arange(len(ranked), dtype=np.uint64)
-    return (least_ahead(ranked, CHOICE) & low).astype(np.int64)
+    return (least_ahead(ranked, choice) & low).astype(np.int64)
 
 
 def frequent_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,8 +320,8 @@ def repeated_strings(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 REPEATS = "bucket int, ids binary, checks binary, starts binary, counts binary"
 
 
-def find_repeats(buckets: int):
-    """Task: sort each group's suffixes, and tell which strings go."""
+def find_repeats(buckets: int, group_repeats: Callable[[pa.Table], list[np.ndarray]]):
+    """Task: tell which strings go, from what is settled already and what each group finds."""
 
     def told(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         owners = columns[1] % buckets
@@ -388,8 +388,8 @@ def cut_text(text: bytes, runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[by
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int(gone.sum()), spans
 
 
-def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: cut the documents of each bucket, after reading what the groups say about them."""
+def documents_with_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[tuple[bytes, list]]]]:
+    """The rows of each batch, and their texts with the runs that go, from what the groups say."""
     bucket, repeats = None, {}
     for batch in batches:
         cut = []
@@ -399,12 +399,16 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if doc_id is None:
                 read_repeats(batch["repeats"][i].as_py(), repeats)
             else:
-                text = restored(batch["text"][i].as_py())
-                runs = repeats.get((doc_id, check))
-                cut.append(cut_text(text, runs) if runs else (text, len(text), 0, 0))
+                cut.append((restored(batch["text"][i].as_py()), repeats.get((doc_id, check), [])))
+        yield batch["row"].filter(batch["id"].is_valid()), cut
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: cut the documents of each bucket."""
+    for rows, texts in documents_with_repeats(batches):
+        cut = [cut_text(text, runs) if runs else (text, len(text), 0, 0) for text, runs in texts]
         kept, *numbers = zip(*cut) if cut else ((), (), (), ())
         columns = [pa.array(kept, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)]
-        rows = batch["row"].filter(batch["id"].is_valid())
         yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
@@ -437,20 +441,24 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         docs.mapInArrow(ship_segments(shared), SEGMENTS)
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(find_repeats(plan.buckets), REPEATS)
+        .mapInArrow(find_repeats(plan.buckets, group_repeats), REPEATS)
     )
-    # a bucket's repeats come first, then its documents one by one
+    both = in_buckets(df, repeats, plan.buckets, own_id, text)
+    result = StructType([both.schema["row"]]).add("kept", "binary")
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        result = result.add(name, "long")
+    return both.mapInArrow(cut_texts, result)
+
+
+def in_buckets(df: DataFrame, repeats: DataFrame, buckets: int, own_id: Column, text: str) -> DataFrame:
+    """What the groups say about the documents of each bucket, and then these documents one by one."""
     others = F.struct(*[F.col(c) for c in df.columns if c != text])
     rows = df.select(others.alias("row"), own_id, F.xxhash64(text).alias("check"), F.col(text).alias("text"))
-    rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)).cast("int"))
+    rows = rows.withColumn("bucket", F.pmod("check", F.lit(buckets)).cast("int"))
     shipped = StructType([f if f.name != "text" else StructField("text", BinaryType()) for f in rows.schema])
     rows = rows.mapInArrow(shrink_texts, shipped)
     said = repeats.select("bucket", F.struct(*COLUMNS[:4]).alias("repeats"))
-    both = said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
-    result = StructType([both.schema["row"]]).add("kept", "binary")
-    for name in ("n_bytes", "n_removed", "n_spans"):
-        result = result.add(name, "long")
-    return both.mapInArrow(cut_texts, result)
+    return said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """Removing passages that an earlier document has already.
 
-A word goes if it lies in a stretch of ``WINDOW`` consecutive words that also starts in a
-document with a smaller id.  To find these, the suffixes of all texts (one for each word) are
-split by how they begin into groups that fit in memory.  A group takes all suffixes that share
-a prefix of one word; where that would be too many, prefixes of two words, and so on.  In the
-suffix tree of a group, the nodes ``WINDOW`` words deep with leaves in several documents are
-the repeats; all leaves but those of the smallest document are marked.
-
-Only that depth of the tree matters, so a suffix is sent as the 64-bit fingerprint of its first
-``WINDOW`` words, and sorting a group's fingerprints lines up the leaves below each such node.
-Full suffixes would take fifty times the size of the input.  A stretch so frequent that even
-its full length is too many is settled by a plain minimum instead.
-
-Words are runs of bytes other than space and U+0009 to U+000D.  Defined results: null texts have
-no words; texts shorter than the window stay whole; rows that share an id don't affect each
-other, also when their texts are equal; rows without an id count as the last documents.
+A word goes if it lies in a window of ``WINDOW`` consecutive words that also starts in a document with a
+smaller id.  Windows are judged on the input, not on what is left of it.
+
+The suffixes of all texts are split by how they begin into groups that fit in memory: by their first
+word, or by up to ``SEED`` words where fewer are too frequent.  Not every suffix is sent: each window
+elects one of those that start inside it, by a hash of its first ``SEED`` words, so equal windows elect the
+same one.  It travels with the words around it, which all windows that elected it need.
+
+Each group builds the suffix tree of its windows, level by level: a node is split by the next word of
+its leaves, and one with a single leaf is left.  The nodes ``WINDOW`` words deep are the repeats, decided on
+the words themselves.  All their leaves go but those of the smallest document.
+
+Stretches that are equal as a whole are settled where they meet, so a passage that very many documents
+share reaches its group once for each task.  Suffixes whose first words are very frequent are elected
+only by windows that have no other.
+
+Words are runs of bytes other than space and U+0009 to U+000D.  Defined results: null texts have no
+words; texts shorter than the window stay whole; rows that share an id don't affect each other, also when
+their texts are equal; rows without an id count as the last documents.
 """
 
 from __future__ import annotations
@@ -29,304 +33,259 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.llm.jaccard_join import whole_groups
+from tallyframe.llm import byte_repeats as transport
+from tallyframe.llm.phrases import MARK, split_words
 from tallyframe.llm.staging import small_batches
-from tallyframe.session import read_table
+from tallyframe.session import checkpointed, read_table
 
-WINDOW = 13
-#: Bytes of text whose suffixes make up a group; sorting them takes about ten times that.
-GROUP_BYTES = 16_000_000
-#: A prefix is too frequent if it has more than one in so many of a group's suffixes.
-SHARES = 8
-#: About so many prefixes of each length are split further at most, so that every task can hold the list.
-MOST_PREFIXES = 1 << 20
-SHIPPED_WORDS = 1 << 20
-LAST_ID = (1 << 63) - 1
+WINDOW, SEED = 13, 5
+#: Bytes of text that a task works on at a time, and those whose suffixes make up a group.
+BLOCK_BYTES, GROUP_BYTES = 4_000_000, 16_000_000
+#: A prefix that starts more than this part of a group's suffixes is split further ...
+SHARE = 8
+#: ... but no more prefixes of each length than this, so that every task can hold the list.
+MOST_PREFIXES = 1 << 17
 
-MIXERS = np.random.default_rng(7).integers(1, 1 << 63, 2 * WINDOW, np.uint64) * np.uint64(2) + np.uint64(1)
+MIXERS = np.random.default_rng(7).integers(1, 1 << 63, SEED + 1, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
 class Plan:
-    """How suffixes are split: number of groups, prefixes too frequent for one group by their
-    length in words, and the smallest document of each stretch settled beforehand."""
+    """The number of groups, and hashes of frequent prefixes by their length."""
 
     groups: int
-    frequent: list[np.ndarray] = field(default_factory=lambda: [np.empty(0, np.uint64)] * WINDOW)
-    settled: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.uint64), np.empty(0, np.int64))
+    frequent: list[np.ndarray] = field(default_factory=lambda: [np.empty(0, np.uint64)] * SEED)
 
     @property
     def buckets(self) -> int:
-        """Of documents; cutting them needs less memory than sorting a group, so there are more."""
-        return 8 * self.groups
-
+        """Of documents."""
+        return 4 * self.groups
 
-def among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """Which values are in a sorted list."""
-    if not len(listed):
-        return np.zeros(len(values), bool)
-    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
 
+@dataclass
+class Block:
+    """Texts one after the other: their words with one space between them, and a mark between texts."""
 
-def hashed_words(words: list[bytes]) -> np.ndarray:
-    hashed = pd.util.hash_array(np.array(words, object), categorize=False) if words else np.empty(0, np.uint64)
-    return hashed ^ (hashed >> np.uint64(29))
+    ids: np.ndarray
+    checks: np.ndarray
+    begins: np.ndarray  # of each text, in words
+    ends: np.ndarray
+    text: bytes
+    places: np.ndarray  # of each word, in bytes
+    hashes: np.ndarray
 
 
-def prefix(hashed: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
-    """Fingerprints of the first ``length`` words of the suffixes that have a whole window."""
-    count = max(0, len(hashed) - WINDOW + 1)
-    total = np.zeros(count if starts is None else len(starts), np.uint64)
-    for i in range(length):
-        total += (hashed[i : i + count] if starts is None else hashed[starts + i]) * MIXERS[i]
-    return (total ^ (total >> np.uint64(32))) * MIXERS[WINDOW + length - 1]
-
-
-def assign_groups(hashed: np.ndarray, plan: Plan) -> np.ndarray:
-    """Group of each suffix: by its shortest prefix that isn't too frequent; -1 if all are."""
-    key = prefix(hashed, 1)
-    groups = ((key >> np.uint64(20)) % np.uint64(plan.groups)).astype(np.int32)
-    open_ = np.flatnonzero(among(key, plan.frequent[0]))
-    for length in range(2, WINDOW + 1):
-        if not len(open_):
-            return groups
-        key = prefix(hashed, length, open_)
-        groups[open_] = ((key >> np.uint64(20)) % np.uint64(plan.groups)).astype(np.int32)
-        open_ = open_[among(key, plan.frequent[length - 1])]
-    groups[open_] = -1
-    return groups
-
-
-def text_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
-    """Lists of (id, checksum, word hashes) of documents, with about so many words each."""
+def blocks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """All texts, a few megabytes at a time, in the order of their documents."""
     held, size = [], 0
     for batch in batches:
-        for doc_id, check, text in zip(*batch.columns):
-            hashed = hashed_words((text.as_py() or "").encode().split())
-            if len(hashed) >= WINDOW:
-                held.append((doc_id.as_py(), check.as_py(), hashed))
-                size += len(hashed)
-            if size >= words:
-                yield held
+        for doc_id, check, text in zip(batch["id"], batch["check"], batch["text"].cast(pa.binary())):
+            held.append((doc_id.as_py(), check.as_py(), text.as_py() or b""))
+            size += len(held[-1][2])
+            if size >= BLOCK_BYTES:
+                yield make_block(sorted(held))
                 held, size = [], 0
     if held:
-        yield held
+        yield make_block(sorted(held))
+
+
+def make_block(docs: list[tuple[int, int, bytes]]) -> Block:
+    ids, checks, texts = zip(*docs)
+    words = split_words(b" ".join([MARK, (b" " + MARK + b" ").join(texts), MARK]))
+    codes = words.dictionary_encode()
+    hashes = pd.util.hash_array(np.array(codes.dictionary.view(pa.binary()).to_pylist(), object), categorize=False)
+    hashes ^= hashes >> np.uint64(29)
+    numbers = codes.indices.to_numpy()
+    marks = np.flatnonzero(numbers == 0)  # the mark is the first word of all
+    sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)) + 1
+    places = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    text = b" ".join(words.view(pa.binary()).to_pylist())
+    return Block(np.array(ids), np.array(checks), marks[:-1] + 1, marks[1:], text, places, hashes[numbers])
+
+
+def prefix_hashes(hashes: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the first ``length`` words of the suffixes from all places or from ``starts`` on."""
+    count = max(0, len(hashes) - SEED + 1)
+    total = np.zeros(count if starts is None else len(starts), np.uint64)
+    for i in range(length):
+        total += (hashes[i : i + count] if starts is None else hashes[starts + i]) * MIXERS[i]
+    return (total ^ (total >> np.uint64(32))) * MIXERS[SEED]
 
 
-def tally_prefixes(groups: int):
-    """Task: prefixes that are frequent among its own suffixes, with their counts."""
+def frequent_prefixes(least: float):
+    """Task: prefixes that start this part of a block's suffixes, or more; length 0 has all of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in text_batches(batches, 4 * SHIPPED_WORDS):
-            # no window spans two documents
-            hashed = np.concatenate([h for _, _, h in docs])
-            ends = np.cumsum([len(h) for _, _, h in docs])
-            inside = np.ones(len(hashed), bool)
-            for back in range(1, WINDOW):
-                inside[ends - back] = False
-            starts = np.flatnonzero(inside)
-            least = max(2, len(starts) // (2 * SHARES * groups))
-            for length in range(1, WINDOW + 1):
-                keys, numbers, counts = np.unique(prefix(hashed, length, starts), return_inverse=True, return_counts=True)
-                often = counts >= least
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "length": np.full(often.sum(), length, np.int32),
-                        "key": keys[often].view(np.int64),
-                        "n": counts[often],
-                    }
-                )
+        for block in blocks_of_words(batches):
+            starts = np.arange(max(0, len(block.hashes) - SEED + 1))
+            enough = max(2, least * len(starts))
+            yield pa.RecordBatch.from_pydict({"length": np.zeros(1, np.int32), "key": np.zeros(1, np.int64), "n": np.array([len(starts)])})
+            for length in range(1, SEED + 1):
+                keys, numbers, counts = np.unique(prefix_hashes(block.hashes, length, starts), return_inverse=True, return_counts=True)
+                often = counts >= enough
+                columns = {"length": np.full(often.sum(), length, np.int32), "key": keys[often].view(np.int64)}
+                yield pa.RecordBatch.from_pydict(columns | {"n": counts[often]})
                 starts = starts[often[numbers]]
-                if not len(starts):
-                    break
-
-    return run
-
-
-def smallest_documents(frequent: np.ndarray):
-    """Task: the smallest document of each of the given stretches."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = np.full(len(frequent), LAST_ID)
-        for docs in text_batches(batches, SHIPPED_WORDS):
-            for doc_id, _, hashed in docs:
-                keys = prefix(hashed, WINDOW)
-                found = np.searchsorted(frequent, keys[among(keys, frequent)])
-                least[found] = np.minimum(least[found], doc_id)
-        yield pa.RecordBatch.from_pydict({"key": frequent.view(np.int64), "id": least})
 
     return run
 
 
 def make_plan(docs: DataFrame) -> Plan:
-    """Choose the prefixes by which to split suffixes, from counts over all documents."""
+    """Choose groups of suffixes from the frequencies of prefixes in all texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     plan = Plan(int(-(-size // GROUP_BYTES)) or 1)
-    counts = docs.mapInArrow(tally_prefixes(plan.groups), "length int, key long, n long")
-    limit = max(GROUP_BYTES // 6 // (2 * SHARES), size // 6 // MOST_PREFIXES)
-    rows = counts.groupBy("length", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= limit).toPandas()
-    for length, keys in rows.groupby("length")["key"]:
+    least = max(1 / (plan.groups * SHARE), 1 / MOST_PREFIXES)
+    # blocks where a prefix is less than half as frequent don't tell of it; the others have half of it, or more
+    counts = docs.mapInArrow(frequent_prefixes(least / 2), "length int, key long, n long")
+    counts = checkpointed(counts.groupBy("length", "key").agg(F.sum("n").alias("n")))
+    suffixes = counts.where("length = 0").select(F.sum("n")).first()[0] or 0
+    found = counts.where("length > 0").where(F.col("n") >= max(2, least / 2 * suffixes)).toPandas()
+    for length, keys in found.groupby("length")["key"]:
         plan.frequent[length - 1] = np.sort(keys.to_numpy().view(np.uint64))
-    if len(plan.frequent[-1]):
-        least = docs.mapInArrow(smallest_documents(plan.frequent[-1]), "key long, id long")
-        least = least.groupBy("key").agg(F.min("id").alias("id")).toPandas()
-        keys = least["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        plan.settled = keys[order], least["id"].to_numpy()[order]
     return plan
 
 
-SUFFIXES = "group int, ids binary, checks binary, counts binary, prints binary"
-#: What one group says about the documents of one bucket: a bit for each of their suffixes in it.
-REPEATS = "bucket int, group int, ids binary, checks binary, counts binary, flags binary"
+def assign_groups(hashes: np.ndarray, starts: np.ndarray, plan: Plan) -> np.ndarray:
+    """Group of the suffixes from ``starts`` on: by their shortest prefix that is not frequent."""
+    keys = prefix_hashes(hashes, 1, starts)
+    open_ = np.arange(len(starts))
+    for length in range(1, SEED):
+        open_ = open_[np.isin(keys[open_], plan.frequent[length - 1])]
+        keys[open_] = prefix_hashes(hashes, length + 1, starts[open_])
+    return ((keys >> np.uint64(20)) % np.uint64(plan.groups)).astype(np.int64)
 
 
-def ship_suffixes(shared):
-    """Task: its suffixes' fingerprints, one row for each group, in the order of the texts."""
+def settled_copies(first: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments that a smaller document has as a whole, and those that are still open.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = shared.value
-        for docs in text_batches(batches, SHIPPED_WORDS):
-            prints = np.concatenate([prefix(h, WINDOW) for _, _, h in docs])
-            groups = np.concatenate([assign_groups(h, plan) for _, _, h in docs])
-            owner = np.repeat(np.arange(len(docs)), [len(h) - WINDOW + 1 for _, _, h in docs])
-            ids = np.array([doc_id for doc_id, _, _ in docs])
-            checks = np.array([check for _, check, _ in docs])
-            order = np.argsort(groups, kind="stable")
-            order = order[groups[order] >= 0]
-            present, starts = np.unique(groups[order], return_index=True)
-            rows = {name: [] for name in ("group", "ids", "checks", "counts", "prints")}
-            for group, own in zip(present, np.split(order, starts[1:])):
-                docs_in, counts = np.unique(owner[own], return_counts=True)
-                cells = (group, ids[docs_in], checks[docs_in], counts.astype(np.int32), prints[own])
-                for name, cell in zip(rows, cells):
-                    rows[name].append(cell if name == "group" else cell.tobytes())
-            types = [pa.int32()] + [pa.binary()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows.values(), types)], list(rows))
-
-    return run
+    ``first`` has the first equal segment of each.  Others of that one's document share its fate.
+    """
+    later = ids != ids[first]
+    return np.flatnonzero(later), np.flatnonzero(~later)
 
 
-def mark_repeats(buckets: int):
-    """Task: mark each group's suffixes that a smaller document has too, documents in buckets."""
+def ship_suffixes(shared):
+    """Task: the elected suffixes of its texts for each group, with the words around them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            groups = table["group"].to_numpy()
-            for group in np.unique(groups):
-                rows = table.slice(int(np.searchsorted(groups, group)), int((groups == group).sum()))
-                ids, checks, counts, prints = (
-                    np.concatenate([np.frombuffer(cell.as_buffer(), kind) for cell in rows[name]])
-                    for name, kind in (("ids", np.int64), ("checks", np.int64), ("counts", np.int32), ("prints", np.uint64))
-                )
-                repeated = repeated_suffixes(ids, counts, prints)
-                ends = np.cumsum(counts)
-                marked = np.flatnonzero(np.add.reduceat(repeated, ends - counts, dtype=np.int64))
-                marked = marked[np.argsort(checks[marked] % buckets, kind="stable")]
-                present, starts = np.unique(checks[marked] % buckets, return_index=True)
-                for bucket, own in zip(present, np.split(marked, starts[1:])):
-                    flags = np.concatenate([repeated[ends[i] - counts[i] : ends[i]] for i in own])
-                    cells = (ids[own], checks[own], counts[own], np.packbits(flags))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x], pa.int32()) for x in (bucket, group)] + [pa.array([c.tobytes()]) for c in cells],
-                        ["bucket", "group", "ids", "checks", "counts", "flags"],
-                    )
+        plan = shared.value
+        for block in blocks_of_words(batches):
+            if len(block.hashes) < WINDOW:
+                continue
+            elected = transport.elected_seeds(prefix_hashes(block.hashes, SEED), plan.frequent[-1], WINDOW - SEED + 1)
+            owners = np.searchsorted(block.ends, np.arange(len(elected)), "right")
+            owners = np.minimum(owners, len(block.ends) - 1)
+            windows = np.arange(len(elected))
+            inside = (windows >= block.begins[owners]) & (windows + WINDOW <= block.ends[owners])
+            new = np.ones(len(elected), bool)
+            new[1:] = (elected[1:] != elected[:-1]) | (inside[1:] != inside[:-1])
+            starts = np.flatnonzero(new)
+            counts = np.diff(np.append(starts, len(elected)))
+            starts, counts = starts[inside[starts]], counts[inside[starts]]
+            if not len(starts):
+                continue
+            begins, ends = block.places[starts], block.places[starts + counts + WINDOW - 1] - 1
+            owners = owners[starts]
+            columns = [block.ids[owners], block.checks[owners], starts - block.begins[owners], counts, elected[starts] - starts]
+            copies, open_ = settled_copies(transport.first_copies(block.text, begins, ends), columns[0])
+            if len(copies):
+                yield transport.packed(int(copies[0]) % plan.groups, transport.merged_runs([c[copies] for c in columns]), None)
+            groups = assign_groups(block.hashes, elected[starts[open_]], plan)
+            order = np.argsort(groups, kind="stable")
+            present, firsts = np.unique(groups[order], return_index=True)
+            for group, own in zip(present.tolist(), np.split(open_[order], firsts[1:])):
+                texts = b"\n".join([block.text[a:b] for a, b in zip(begins[own].tolist(), ends[own].tolist())])
+                yield transport.packed(group, [c[own] for c in columns], texts)
 
     return run
 
 
-def repeated_suffixes(ids: np.ndarray, counts: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which of a group's suffixes lie below a node that a smaller document has a leaf of.
+def repeated_windows(codes: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of the windows from ``starts`` on a smaller document has too.
 
-    ``counts`` says how many of ``prints`` belong to each of ``ids``.
+    This is the suffix tree of these windows, built from the root down: at each level, leaves of one
+    node go to its children by their next word, and nodes with a single leaf are done.
     """
-    rank = np.unique(ids, return_inverse=True)[1].astype(np.int32)
-    order = np.argsort(prints)
-    prints = prints[order]
-    starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-    owners = np.repeat(rank, counts)[order]
-    least = np.minimum.reduceat(owners, starts)
-    repeated = np.empty(len(prints), bool)
-    repeated[order] = owners > np.repeat(least, np.diff(np.append(starts, len(prints))))
+    leaves, nodes = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for depth in range(WINDOW):
+        _, nodes, sizes = np.unique(nodes << 32 | codes[starts[leaves] + depth], return_inverse=True, return_counts=True)
+        several = sizes[nodes] > 1
+        leaves, nodes = leaves[several], nodes[several]
+    repeated = np.zeros(len(starts), bool)
+    if len(leaves):
+        order = np.argsort(nodes, kind="stable")
+        firsts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
+        least = np.minimum.reduceat(ids[leaves[order]], firsts)
+        repeated[leaves[order]] = ids[leaves[order]] > np.repeat(least, np.diff(np.append(firsts, len(order))))
     return repeated
 
 
-def cut_text(text: str | None, doc_id: int, repeats: dict[int, np.ndarray], plan: Plan) -> tuple[str, int, int]:
+def group_repeats(table: pa.Table) -> list[np.ndarray]:
+    """Runs of repeated windows among a group's suffixes."""
+    ids, checks, starts, counts, seeds = transport.unpacked(table)
+    segments = [s for texts in table["texts"].to_pylist() for s in transport.restored(texts).split(b"\n")]
+    order = np.lexsort([starts, checks, ids])
+    ids, checks, starts, counts, seeds = (c[order] for c in (ids, checks, starts, counts, seeds))
+    segments = [segments[i] for i in order.tolist()]
+    known: dict[bytes, int] = {}
+    whole, rest = settled_copies(np.array([known.setdefault(s, i) for i, s in enumerate(segments)]), ids)
+    codes = split_words(b" ".join([segments[i] for i in rest.tolist()])).dictionary_encode().indices.to_numpy()
+    sizes = counts[rest] + WINDOW - 1
+    places = np.cumsum(sizes) - sizes
+    # only suffixes that share their first words with others can have a repeat
+    seed, node = places + seeds[rest], np.zeros(len(rest), np.int64)
+    for depth in range(SEED):
+        _, node, times = np.unique(node << 32 | codes[seed + depth], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times[node] > 1)
+    rest, places = rest[shared], places[shared]
+    columns = [ids[whole], checks[whole], starts[whole], counts[whole]]
+    number = np.repeat(np.arange(len(rest)), counts[rest])
+    offset = np.arange(len(number)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
+    gone = np.flatnonzero(repeated_windows(codes, places[number] + offset, ids[rest][number]))
+    if len(gone):
+        number, offset = number[gone], offset[gone]
+        found = [ids[rest][number], checks[rest][number], starts[rest][number] + offset, np.ones(len(gone), np.int64)]
+        columns = [np.concatenate(both) for both in zip(columns, transport.merged_runs(found))]
+    return columns
+
+
+def cut_text(text: bytes, runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[str, int, int]:
     """The words that stay, how many there were, and how many went."""
-    words = (text or "").encode().split()
-    gone = np.zeros(len(words), bool)
-    if len(words) >= WINDOW and (repeats or len(plan.settled[0])):
-        hashed = hashed_words(words)
-        groups = assign_groups(hashed, plan)
-        repeated = np.zeros(len(groups), bool)
-        for group, flags in repeats.items():
-            repeated[groups == group] = flags
-        if len(plan.settled[0]):
-            own = np.flatnonzero(groups < 0)
-            known = np.searchsorted(plan.settled[0], prefix(hashed, WINDOW, own))
-            repeated[own] = plan.settled[1][known] < doc_id
-        edges = np.zeros(len(words) + 1, np.int64)
-        edges[:-WINDOW] += repeated
-        edges[WINDOW:] -= repeated
-        gone = np.cumsum(edges)[:-1] > 0
-    kept = [word for word, cut in zip(words, gone.tolist()) if not cut]
+    words = text.split()
+    edges = np.zeros(len(words) + 1, np.int64)
+    for starts, counts in runs:
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + counts + WINDOW - 1, -1)
+    gone = np.cumsum(edges)[:-1] > 0
+    kept = [word for word, cut in zip(words, gone.tolist()) if not cut] if runs else words
     return b" ".join(kept).decode(), len(words), int(gone.sum())
 
 
-def cut_texts(shared, text: str):
-    """Task: cut the documents of each bucket, after reading what the groups say about them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan, bucket, repeats = shared.value, None, {}
-        for batch in batches:
-            cut = []
-            texts = batch["row"].field(text)
-            for i, (own, doc_id, check) in enumerate(zip(*(batch[c].to_pylist() for c in ("bucket", "id", "check")))):
-                if own != bucket:
-                    bucket, repeats = own, {}
-                if doc_id is None:
-                    read_repeats(batch["repeats"][i].as_py(), repeats)
-                else:
-                    cut.append(cut_text(texts[i].as_py(), doc_id, repeats.get((doc_id, check), {}), plan))
-            kept, words, removed = zip(*cut) if cut else ((), (), ())
-            columns = [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())]
-            rows = batch["row"].filter(batch["id"].is_valid())
-            yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "kept", "n_words", "n_removed"])
-
-    return run
-
-
-def read_repeats(row: dict, repeats: dict[tuple[int, int], dict[int, np.ndarray]]) -> None:
-    """Add one group's flags to those of its documents."""
-    ids, checks, counts = (
-        np.frombuffer(row[name], kind) for name, kind in (("ids", np.int64), ("checks", np.int64), ("counts", np.int32))
-    )
-    flags = np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=int(counts.sum())).astype(bool)
-    for key, own in zip(zip(ids.tolist(), checks.tolist()), np.split(flags, np.cumsum(counts)[:-1])):
-        repeats.setdefault(key, {})[row["group"]] = own
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: cut the documents of each bucket."""
+    for rows, texts in transport.documents_with_repeats(batches):
+        kept, words, removed = zip(*[cut_text(*both) for both in texts]) if texts else ((), (), ())
+        columns = [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())]
+        yield pa.RecordBatch.from_arrays([rows, *columns], ["row", "kept", "n_words", "n_removed"])
 
 
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row`` (the input row) with ``kept`` (the words that stay, one space between them),
-    ``n_words`` and ``n_removed``."""
+    """``row`` (the other columns of the input row) with ``kept`` (the words that stay, one space between
+    them), ``n_words`` and ``n_removed``."""
     small_batches(df)
-    own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
-    docs = df.select(own_id.alias("id"), F.xxhash64(text).alias("check"), F.col(text).alias("text"))
+    own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(transport.LAST_ID)).alias("id")
+    docs = df.select(own_id, F.xxhash64(text).alias("check"), F.col(text).alias("text"))
     plan = make_plan(docs)
     shared = df.sparkSession.sparkContext.broadcast(plan)
     repeats = (
-        docs.mapInArrow(ship_suffixes(shared), SUFFIXES)
+        docs.mapInArrow(ship_suffixes(shared), transport.SEGMENTS)
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(mark_repeats(plan.buckets), REPEATS)
+        .mapInArrow(transport.find_repeats(plan.buckets, group_repeats), transport.REPEATS)
     )
-    # a bucket's repeats come first, then its documents one by one
-    rows = df.select(F.struct("*").alias("row"), own_id.alias("id"), F.xxhash64(text).alias("check"))
-    rows = rows.withColumn("bucket", F.pmod("check", F.lit(plan.buckets)).cast("int"))
-    said = repeats.select("bucket", F.struct("group", "ids", "checks", "counts", "flags").alias("repeats"))
-    both = said.unionByName(rows, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "id")
+    both = transport.in_buckets(df, repeats, plan.buckets, own_id, text)
     result = StructType([both.schema["row"]]).add("kept", "string").add("n_words", "long").add("n_removed", "long")
-    return both.mapInArrow(cut_texts(shared, text), result)
+    return both.mapInArrow(cut_texts, result)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

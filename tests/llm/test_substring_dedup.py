@@ -35,8 +35,9 @@ def texts():
     return out + out[10:15]
 
 
-@pytest.mark.parametrize("group_bytes", [32_000_000, 5000, 300])
-def test_same_as_brute_force(spark, monkeypatch, group_bytes):
+@pytest.mark.parametrize("block_bytes,group_bytes", [(s.BLOCK_BYTES, s.GROUP_BYTES), (3000, 5000), (400, 300)])
+def test_same_as_brute_force(spark, monkeypatch, block_bytes, group_bytes):
+    monkeypatch.setattr(s, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(s, "GROUP_BYTES", group_bytes)
     df = documents(spark, texts()).withColumn("id", F.lit(1)).withColumn("cut", F.lit(1)).repartition(4)
     got = s.remove_repeats(df).select("row.doc_id", "kept", "n_words", "n_removed").collect()
@@ -44,11 +45,24 @@ def test_same_as_brute_force(spark, monkeypatch, group_bytes):
     assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == brute_force(list(enumerate(texts())))
 
 
-def test_frequent_stretches_are_settled_beforehand(spark, monkeypatch):
-    monkeypatch.setattr(s, "GROUP_BYTES", 300)
+def test_frequent_prefixes_are_split(spark, monkeypatch):
+    monkeypatch.setattr(s, "GROUP_BYTES", 1000)
     docs = documents(spark, texts()).select(F.col("doc_id").alias("id"), F.hash("doc_id", "text").alias("check"), "text")
     plan = s.make_plan(docs)
-    assert plan.groups > 50 and len(plan.settled[0]) and len(plan.frequent[3])
+    assert plan.groups > 10 and all(len(hashes) for hashes in plan.frequent)
+
+
+def test_tree_levels_agree_with_slices():
+    rng = random.Random(6)
+    codes = s.np.array([rng.randrange(2) for _ in range(3000)] + [5] * 40)
+    starts = s.np.arange(len(codes) - s.WINDOW + 1)
+    ids = s.np.array([rng.randrange(50) for _ in starts])
+    least = {}
+    for start, own in zip(starts, ids):
+        key = tuple(codes[start : start + s.WINDOW])
+        least[key] = min(own, least.get(key, own))
+    expected = [least[tuple(codes[start : start + s.WINDOW])] < own for start, own in zip(starts, ids)]
+    assert s.repeated_windows(codes, starts, ids).tolist() == expected and 0 < sum(expected) < len(starts)
 
 
 def test_shared_and_missing_ids(spark):
