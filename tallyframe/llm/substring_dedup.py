@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,7 +100,7 @@ def make_block(docs: list[tuple[int, int, bytes]]) -> Block:
     marks = np.flatnonzero(numbers == 0)  # the mark is the first word of all
     sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)) + 1
     places = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    text = b" ".join(words.view(pa.binary()).to_pylist())
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ").view(pa.binary())[0].as_py()
     return Block(np.array(ids), np.array(checks), marks[:-1] + 1, marks[1:], text, places, hashes[numbers])
 
 
