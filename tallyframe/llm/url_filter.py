@@ -1,18 +1,19 @@
 """URL filtering by host and path rules and by boosted trees on how a URL looks.
 
 A rule such as ``example.org/en/`` holds for its host and all subdomains, where the path starts
-as the rule's does; the longest fitting rule decides.  URLs that rules decide are the labelled
-examples from which gradient-boosted trees learn what to do with all others, from lexical
-features alone: lengths, depth, digits, entropy, parameters, and how often URLs with the same
-top-level domain or the same first path segment were blocked.
+as the rule's does; the longest fitting rule decides.  What to do with all other URLs is learned
+from URLs that readers labelled: gradient-boosted trees see lexical features alone, which are lengths,
+depth, digits, entropy, parameters, and how often labelled URLs with the same top-level domain,
+site, first path segment or last word of the path were blocked.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and path, which no rule
-fits.  Where the labelled URLs are not of both kinds, the others are allowed.
+fits.  Labelled rows without a URL or a label teach nothing, and repeated ones count each time.  Where
+the labels are not of both kinds, URLs without a rule are allowed.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,62 +94,87 @@ def segments(path: Column) -> Column:
     return F.array_remove(F.split(path, "/"), "")
 
 
-def with_blocked_share(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add how often labelled rows with a row's value of ``key`` are blocked, -1 for values without any.
+def parts(df: DataFrame) -> DataFrame:
+    """Add host and path of ``url``."""
+    return df.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
 
-    Each half of the labelled rows sees the shares of the other half only: the trees would otherwise learn
-    from a share that already holds the answer.  Every value has its own share, however many there are.
+
+def share_keys() -> dict[str, Column]:
+    """The parts of a URL whose earlier judgements tell something of it; an absent part is an empty text."""
+    words = F.filter(segments(F.col("path")), lambda part: ~part.rlike("[0-9]"))
+    return {
+        "suffix": F.substring_index("host", ".", -1),
+        "site": F.regexp_replace("host", r"^(www|m)\.", ""),
+        "segment": F.element_at(F.concat(segments(F.col("path")), F.array(F.lit(""))), 1),
+        "word": F.element_at(F.concat(F.array(F.lit("")), words), -1),
+    }
+
+
+def with_blocked_shares(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add how often labelled URLs with the same value of each of ``share_keys`` are blocked, -1 for values without any.
+
+    Rows with a ``half`` of 0 or 1 are labelled ones and see the shares of the other half only: the trees would
+    otherwise learn from a share that already holds the answer.  Every value has its own share, however many there are.
     """
-    counts = [
-        F.sum(F.when(F.col("half") == half, value)).alias(f"_{what}_{half}")
-        for half in (0, 1)
-        for what, value in (("blocked", F.col("label")), ("all", F.lit(1)))
-    ]
-    shares = rows.where("label is not null").groupBy(key).agg(*counts)
-    blocked, every = (
-        F.when(F.col("label").isNull() | (F.col("half") == 1), F.coalesce(f"_{what}_0", F.lit(0))).otherwise(0)
-        + F.when(F.col("label").isNull() | (F.col("half") == 0), F.coalesce(f"_{what}_1", F.lit(0))).otherwise(0)
-        for what in ("blocked", "all")
-    )
-    joined = rows.join(shares, key, "left").withColumn(name, F.coalesce(F.try_divide(blocked, every), F.lit(-1.0)))
-    return joined.drop(*[f"_{what}_{half}" for what in ("blocked", "all") for half in (0, 1)])
-
-
-def judge(df: DataFrame, rules: dict[str, str], url: str = "url", seed: int = 0) -> DataFrame:
-    """``row`` (the input row) with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``)."""
-    labels = F.create_map(*(F.lit(x) for rule, verdict in rules.items() for x in (rule, float(verdict == "block"))))
-    rows = (
-        df.select(F.struct("*").alias("row"), F.col(url).alias("url"))
-        .withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
-        .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-        .withColumns(
-            {
-                "label": labels[F.col("rule")],
-                "half": F.pmod(F.xxhash64("url"), F.lit(2)),
-                "suffix": F.substring_index("host", ".", -1),
-                "segment": F.element_at(F.concat(segments(F.col("path")), F.array(F.lit(""))), 1),
-            }
+    for name, key in share_keys().items():
+        counts = [
+            F.sum(F.when(F.col("half") != half, value)).alias(f"_{what}_{half}")
+            for half in (0, 1)
+            for what, value in (("blocked", F.col("label")), ("all", F.lit(1)))
+        ]
+        whole = [F.sum("label").alias("_blocked"), F.count("*").alias("_all")]
+        shares = labelled.groupBy(key.alias("_key")).agg(*counts, *whole)
+        blocked, every = (
+            F.when(F.col("half") == 0, F.col(f"_{what}_0")).when(F.col("half") == 1, F.col(f"_{what}_1")).otherwise(F.col(f"_{what}"))
+            for what in ("blocked", "all")
         )
-    )
-    labelled = rows.where("label is not null")
-    both = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    verdict = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow")
-    if both[1] == both[2]:
-        return rows.select("row", "host", "path", "rule", verdict.otherwise("allow").alias("verdict"))
-
-    for key in ("suffix", "segment"):
-        rows = with_blocked_share(rows, key, f"{key}_blocked")
+        rows = (
+            rows.withColumn("_key", key)
+            .join(shares, "_key", "left")
+            .withColumn(f"{name}_blocked", F.coalesce(F.try_divide(blocked, every), F.lit(-1.0)))
+            .drop(*shares.columns)
+        )
+    return rows
+
+
+def learn(labelled: DataFrame, count: int, seed: int) -> GBTClassificationModel:
+    """Fit the trees on a random sample of the labelled URLs."""
+    sample = labelled.sample(min(1.0, TRAINING_ROWS / count), seed)
+    examples = with_features(sample, labelled).select("features", "label").repartition(TRAINING_PARTS)
+    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=seed).fit(checkpointed(examples))
+
+
+def with_features(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     lexical = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-    assembler = VectorAssembler(inputCols=["suffix_blocked", "segment_blocked", *lexical], outputCol="features")
-    sample = rows.where("label is not null").sample(min(1.0, TRAINING_ROWS / both[0]), seed).withColumns(lexical)
-    examples = checkpointed(assembler.transform(sample).select("features", "label").repartition(TRAINING_PARTS))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=seed).fit(examples)
-    judged = trees.transform(assembler.transform(rows.withColumns(lexical)))
-    verdict = verdict.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return judged.select("row", "host", "path", "rule", verdict.alias("verdict"))
+    shares = [f"{name}_blocked" for name in share_keys()]
+    assembler = VectorAssembler(inputCols=[*shares, *lexical], outputCol="features")
+    return assembler.transform(with_blocked_shares(rows, labelled).withColumns(lexical))
+
+
+def judge(df: DataFrame, rules: dict[str, str], examples: DataFrame, url: str = "url", seed: int = 0) -> DataFrame:
+    """``row`` (the input row) with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
+
+    ``examples`` has labelled URLs: ``url`` and the boolean ``blocked``.
+    """
+    verdicts = F.create_map(*(F.lit(text) for rule in rules.items() for text in rule))
+    rows = parts(df.select(F.struct("*").alias("row"), F.col(url).alias("url"), F.lit(None).cast("int").alias("half")))
+    rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    labelled = parts(
+        examples.where("url is not null and blocked is not null").select(
+            "url", F.col("blocked").cast("double").alias("label"), F.pmod(F.xxhash64("url"), F.lit(2)).alias("half")
+        )
+    )
+    count, least, most = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if least == most:
+        learned = F.lit("allow")
+    else:
+        rows = learn(labelled, count, seed).transform(with_features(rows, labelled))
+        learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
+    return rows.select("row", "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], learned).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every crawled page's URL."""
+    """Host, path, fitting rule and verdict of every crawled page's URL, learned from readers' labels."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge(pages, RULES).select("row.page_id", "host", "path", "rule", "verdict")
+    examples = read_table(spark, folder, "url_labels").select("url", (F.lower(F.trim("verdict")) == "drop").alias("blocked"))
+    return judge(pages, RULES, examples).select("row.page_id", "host", "path", "rule", "verdict")

@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -38,16 +39,32 @@ def test_entropy(spark):
 
 
 def test_trees_learn_what_the_rules_do_not_say(spark):
-    """Made-up hosts of a domain without rules follow the pattern of those with rules."""
+    """Made-up hosts of a domain without rules follow the labels of other hosts."""
     rows = [(f"http://h{i}.{top}/{kind}/{i}", kind) for i in range(150) for top in ("com", "net") for kind in ("good", "bad")]
     df = spark.createDataFrame([*rows, (None, None)], "url string, verdict string")
-    got = u.judge(df, {"com/good/": "allow", "com/bad/": "block"}).select("row.*", F.col("verdict").alias("v"), "rule")
-    judged = [r for r in got.collect() if r.url and urlsplit(r.url).hostname.endswith(".net")]
+    examples = df.where("url is null or url like '%.com/%'").selectExpr("url", "verdict = 'bad' AS blocked", "1 AS half")
+    got = u.judge(df, {"com/good/": "block"}, examples).select("row.*", F.col("verdict").alias("v"), "rule").collect()
+    assert len(got) == 601 and {r.v for r in got if r.rule} == {"block"}
+    judged = [r for r in got if r.url and urlsplit(r.url).hostname.endswith(".net")]
     assert len(judged) == 300 and all(r.rule is None for r in judged)
     assert sum((r.v == "block") == (r.verdict == "bad") for r in judged) > 285
 
 
+def test_held_out_labels(spark, sf001):
+    """Three quarters of some 12,000 readers' labels teach; the others are told better than by the usual verdict."""
+    labels = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", "url_labels.parquet")).selectExpr("url", "lower(trim(verdict)) = 'drop' AS blocked")
+    known = labels.dropna().withColumn("held_out", F.crc32("url") % 4 == 0)
+    judged = u.judge(known.where("held_out"), {"nowhere.invalid/": "block"}, known.where("not held_out"))
+    right, usual = judged.agg(
+        F.avg(((F.col("verdict") == "block") == F.col("row.blocked")).cast("int")), F.avg((~F.col("row.blocked")).cast("int"))
+    ).first()
+    assert right > max(usual, 1 - usual) + 0.1
+
+
 def test_one_kind_of_label_or_no_rows(spark):
     df = spark.createDataFrame([("http://a.org/",), ("http://a.net/",), (None,)], "url string")
-    assert {r.verdict for r in u.judge(df, u.RULES).collect()} == {"allow"}
-    assert u.judge(df.limit(0), u.RULES).count() == 0
+    for blocked in ("true", "false", "CAST(NULL AS boolean)"):
+        examples = df.selectExpr("url", f"{blocked} AS blocked")
+        assert {r.verdict for r in u.judge(df, u.RULES, examples).collect()} == {"allow"}
+        assert u.judge(df.limit(0), u.RULES, examples).count() == 0
+        assert u.judge(df, u.RULES, examples.limit(0)).count() == 3
