@@ -13,7 +13,8 @@ strings inside texts and roles get a backslash after their first character, whic
 removes; a text can thus never end its own turn.
 
 Defined results: null texts and roles are empty; turns are ordered by number, role and text, so
-repeated rows stay, next to each other; null turn numbers come first.
+repeated rows stay, next to each other; null turn numbers come first.  Rows without a conversation id
+are one conversation.
 """
 
 from __future__ import annotations
