@@ -20,8 +20,10 @@ are one conversation.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,10 @@ CONTROL = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]
 MARKED = re.compile("|".join(rf"({re.escape(c[0])})(\\*)({re.escape(c[1:])})" for c in CONTROL))
 LEARNED_ROLE = "assistant"
 PACK_TOKENS = 65_536
+#: Text that is handed back at a time.  Copies of a conversation add hardly anything to a pack, but are all read back.
+PORTION_CHARS = 1 << 20
+#: Spark reads up to 4,096 rows of a row group at once, which would be gigabytes of packs.
+PACKS_READ_AT_ONCE = 8
 
 SPAN = "struct<start: int, stop: int>"
 TURN = f"struct<header: int, body: int, footer: int, stop: int, learned: boolean, attends: array<{SPAN}>>"
@@ -74,8 +80,8 @@ def unescape_role(role: str) -> str:
 class Pack:
     """One training sequence: a part of the prefix tree in depth-first order."""
 
-    tokens: list[int] = field(default_factory=list)
-    positions: list[int] = field(default_factory=list)
+    tokens: array = field(default_factory=lambda: array("i"))
+    positions: array = field(default_factory=lambda: array("i"))
     turns: list[dict] = field(default_factory=list)
     members: list[dict] = field(default_factory=list)
     #: Role and text of each turn on the way to the newest one, and the turns' numbers.
@@ -99,17 +105,21 @@ class Pack:
             edges = []
             for part in (f"{OPEN}{escape_role(role)}\n", escape(text), CLOSE):
                 edges.append(len(self.tokens))
-                self.tokens += bpe.encode_text(encoding, part)
+                self.tokens.extend(bpe.encode_text(encoding, part))
             stop = len(self.tokens)
-            self.positions += range(position, position + stop - start)
+            self.positions.extend(range(position, position + stop - start))
             self.numbers.append(len(self.turns))
             self.way.append((role, text))
             learned = role == LEARNED_ROLE
             self.turns.append(dict(zip(("header", "body", "footer"), edges), stop=stop, learned=learned, attends=attends))
         self.members.append({"conv_id": conv_id, "turn": self.numbers[-1]})
 
+    def full(self, tokens: int) -> bool:
+        return max(len(self.tokens), len(self.members)) >= tokens
+
     def row(self) -> dict:
-        return {name: getattr(self, name) for name in ("tokens", "positions", "turns", "members")}
+        numbers = {name: np.array(getattr(self, name), np.int32) for name in ("tokens", "positions")}
+        return numbers | {"turns": self.turns, "members": self.members}
 
 
 def _arrow(ddl: str) -> pa.Schema:
@@ -139,7 +149,7 @@ def pack_conversations(df: DataFrame, ranks: str | None = None, pack_tokens: int
         current = Pack()
         for batch in batches:
             for conv_id, turns in zip(batch.column(0), batch.column(1)):
-                if len(current.tokens) >= pack_tokens:
+                if current.full(pack_tokens):
                     yield pa.RecordBatch.from_pylist([current.row()], schema)
                     current = Pack()
                 current.add(encoding, conv_id.as_py(), [tuple(t.values()) for t in turns.as_py()])
@@ -149,40 +159,68 @@ def pack_conversations(df: DataFrame, ranks: str | None = None, pack_tokens: int
     return conversations.mapInArrow(pack, PACK)
 
 
+def write_packs(packs: DataFrame, folder: str) -> None:
+    """Write packs in row groups that are small enough to be read back whole."""
+    packs.write.option("parquet.block.row.count.limit", PACKS_READ_AT_ONCE).parquet(folder)
+
+
 TEXTS = "conv_id long, turns array<struct<role: string, text: string, learned: string>>, formatted_chars long"
 
 
+def conversations_of(encoding, tokens: np.ndarray, turns: list[dict], members: pa.ListScalar) -> Iterator[dict]:
+    """The conversations of one pack; a turn that many of them share is decoded once."""
+
+    @cache
+    def decoded(number: int) -> tuple[dict, int]:
+        turn = turns[number]
+        whole = encoding.decode(tokens[turn["header"] : turn["stop"]].tolist())
+        role, _, text = whole.removeprefix(OPEN).removesuffix(CLOSE).partition("\n")
+        body = tokens[turn["body"] : turn["footer"]].tolist()
+        learned = unescape(encoding.decode(body)) if turn["learned"] else None
+        return {"role": unescape_role(role), "text": unescape(text), "learned": learned}, len(whole)
+
+    starts = np.array([t["header"] for t in turns])
+    for member in members:
+        conv_id, number = member.as_py().values()
+        last = turns[number]
+        seen = [*last["attends"], {"start": last["header"], "stop": last["stop"]}]
+        way = [decoded(i) for s in seen for i in range(*np.searchsorted(starts, [s["start"], s["stop"]]))]
+        yield {"conv_id": conv_id, "turns": [turn for turn, _ in way], "formatted_chars": sum(size for _, size in way)}
+
+
+def in_portions(conversations: Iterator[dict]) -> Iterator[list[dict]]:
+    """Some conversations at a time, of about ``PORTION_CHARS`` in all."""
+    held, size = [], 0
+    for conversation in conversations:
+        held.append(conversation)
+        size += conversation["formatted_chars"]
+        if size >= PORTION_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def read_conversations(packs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Every conversation as the packs hold it: roles and texts, and what of each turn is learned."""
     schema = _arrow(TEXTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = bpe.load_encoding(ranks or bpe.default_ranks())
-        for pack in (pack for batch in batches for pack in batch.to_pylist()):
-            tokens, turns, rows = pack["tokens"], pack["turns"], []
-            starts = np.array([t["header"] for t in turns])
-            for member in pack["members"]:
-                last = turns[member["turn"]]
-                seen = [*last["attends"], {"start": last["header"], "stop": last["stop"]}]
-                way = [i for s in seen for i in range(*np.searchsorted(starts, [s["start"], s["stop"]]))]
-                found, size = [], 0
-                for t in (turns[i] for i in way):
-                    whole = encoding.decode(tokens[t["header"] : t["stop"]])
-                    role, _, text = whole.removeprefix(OPEN).removesuffix(CLOSE).partition("\n")
-                    learned = unescape(encoding.decode(tokens[t["body"] : t["footer"]])) if t["learned"] else None
-                    found.append({"role": unescape_role(role), "text": unescape(text), "learned": learned})
-                    size += len(whole)
-                rows.append({"conv_id": member["conv_id"], "turns": found, "formatted_chars": size})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return packs.mapInArrow(read, TEXTS)
+        for batch in batches:
+            for tokens, turns, members in zip(*(batch[name] for name in ("tokens", "turns", "members"))):
+                found = conversations_of(encoding, tokens.values.to_numpy(), turns.as_py(), members)
+                for rows in in_portions(found):
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return packs.select("tokens", "turns", "members").mapInArrow(read, TEXTS)
 
 
 def formatted_digests(df: DataFrame) -> DataFrame:
     """Format conversations, write the packs, and describe each conversation as read back."""
     spark = df.sparkSession
     folder = fresh_location(spark, "chat_packs")
-    pack_conversations(df).write.parquet(folder)
+    write_packs(pack_conversations(df), folder)
     turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     learned = F.concat_ws("", F.transform("turns", lambda t: t["learned"]))
     return read_conversations(spark.read.parquet(folder)).select(

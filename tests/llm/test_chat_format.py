@@ -1,5 +1,6 @@
 import random
 
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -54,3 +55,21 @@ def test_packs_hold_every_conversation_and_shared_turns_once(spark):
 
 def test_empty_table(spark):
     assert c.formatted_digests(spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_copies_fill_packs_and_few_packs_are_read_at_once(spark, tmp_path):
+    rows = [(conv, turn, "assistant", "made-up text", 1) for conv in range(900) for turn in range(2)]
+    df = spark.createDataFrame(rows, ROWS).repartition(1)
+    folder = str(tmp_path / "packs")
+    c.write_packs(c.pack_conversations(df, pack_tokens=20).coalesce(1), folder)
+    packs = spark.read.parquet(folder)
+    assert packs.selectExpr("max(size(members))").first()[0] <= 20
+    for path in (tmp_path / "packs").glob("*.parquet"):
+        groups = pq.ParquetFile(path).metadata
+        assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= c.PACKS_READ_AT_ONCE
+    assert c.read_conversations(packs).where("size(turns) = 2").count() == 900
+
+
+def test_conversations_come_back_in_portions():
+    read = [{"conv_id": i, "formatted_chars": c.PORTION_CHARS // 3 + 1} for i in range(7)]
+    assert [len(rows) for rows in c.in_portions(read)] == [3, 3, 1]
