@@ -87,8 +87,10 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 def _rows(book: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple[int, list, list]]:
     shared = _shared_strings(book)
     with book.open(_sheet_part(book, sheet)) as part:
-        for _, node in ET.iterparse(part, events=("end",)):
-            if node.tag != _q("row"):
+        for event, node in ET.iterparse(part, events=("start", "end")):
+            if node.tag == _q("sheetData") and event == "start":
+                sheet_data = node
+            if node.tag != _q("row") or event == "start":
                 continue
             cells: dict[int, tuple[str, str]] = {}
             for c in node.iter(_q("c")):
@@ -113,7 +115,8 @@ def _rows(book: zipfile.ZipFile, sheet: str | None) -> Iterator[tuple[int, list,
                 [cells.get(i, (None, None))[0] for i in range(width)],
                 [cells.get(i, (None, None))[1] for i in range(width)],
             )
-            node.clear()
+            # or else an empty element of every row stays until the end
+            sheet_data.clear()
 
 
 def _decoder(sheet: str | None):
