@@ -25,6 +25,8 @@ TABLES = {
     "mp_payments": "order_id",
 }
 
+FEW_IDS = 100_000
+
 
 def inactive_customers(customers: DataFrame, orders: DataFrame, days: int) -> DataFrame:
     """All customer ids of people whose latest purchase is over ``days`` days before the latest of all.
@@ -48,6 +50,11 @@ def inactive_customers(customers: DataFrame, orders: DataFrame, days: int) -> Da
     return people.join(inactive, "customer_unique_id", "left_semi").select("customer_id")
 
 
+def to_look_up(ids: DataFrame) -> DataFrame:
+    """Ids for a join: few go to every task, and many are hashed, so that the stored rows needn't be sorted."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids.hint("shuffle_hash")
+
+
 def erase_inactive(tables: dict[str, VersionedTable], days: int = 730) -> DataFrame:
     """Erase inactive people's rows from the stored ``TABLES`` and report each table's rows before and after.
 
@@ -63,11 +70,12 @@ def erase_inactive(tables: dict[str, VersionedTable], days: int = 730) -> DataFr
 
     report = []
     for name, key in TABLES.items():
-        table, gone = tables[name], erased[key]
+        table, gone = tables[name], to_look_up(erased[key])
         before = table.read().count()
         table.rework(
             "DELETE",
-            lambda rows, key=key, gone=gone: rows.join(gone, key, "left_semi"),
+            # an order's lines and payments mostly stand together, so few rows are left to compare
+            lambda rows, key=key, gone=gone: rows.select(key, "_folder").distinct().join(gone, key, "left_semi"),
             lambda rows, key=key, gone=gone: rows.join(gone, key, "left_anti"),
             {"inactive_days": str(days)},
         )

@@ -61,3 +61,11 @@ def test_two_years_to_the_second_and_files_of_earlier_runs(spark, rows):
         removed = erasure.erase_inactive(reopened, days=700).collect()
     assert [row.rows_removed for row in removed] == [3, 3, 3, 0]
     assert all(os.path.isdir(f"{table.location}/data") for table in reopened.values())
+
+
+def test_many_ids_are_looked_up_without_sorting_the_rows(spark, rows, monkeypatch):
+    monkeypatch.setattr(erasure, "FEW_IDS", 1)
+    lines = spark.createDataFrame(*rows["mp_order_items"])
+    left = lines.join(erasure.to_look_up(spark.createDataFrame([("o1",), ("o2",)], "order_id string")), "order_id", "left_anti")
+    assert "Sort" not in left._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(left, [("o3", None), ("o9", 1.0), (None, 1.0)])
