@@ -41,6 +41,8 @@ LENGTH, SEED = 100, 24
 CHOICE = LENGTH - SEED + 1
 #: Bytes of text that a task works on at a time, and those whose segments make up a group.
 BLOCK_BYTES, GROUP_BYTES = 2_000_000, 16_000_000
+#: Bytes of segments that are sorted at a time; sorting takes more than a hundred times as much memory.
+SORTED_BYTES = 1_000_000
 #: A seed is frequent if it is more than this part of all seeds.
 FREQUENT = 1 / (1 << 17)
 LAST_ID = (1 << 63) - 1
@@ -346,6 +348,16 @@ def find_repeats(buckets: int, group_repeats: Callable[[pa.Table], list[np.ndarr
     return run
 
 
+def by_seed(seeds: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Portions of segments to sort on their own, in their order: equal strings have the same seed."""
+    order = np.argsort(seeds, kind="stable")
+    firsts = np.flatnonzero(np.diff(seeds[order], prepend=-1))
+    before = np.cumsum(sizes[order]) - sizes[order]
+    portions = np.repeat(before[firsts] // SORTED_BYTES, np.diff(np.append(firsts, len(order))))
+    for portion in np.unique(portions):
+        yield np.sort(order[portions == portion])
+
+
 def group_repeats(table: pa.Table) -> list[np.ndarray]:
     """Runs of repeated strings in a group's segments."""
     ids, checks, starts, counts, seeds = unpacked(table)
@@ -362,18 +374,23 @@ def group_repeats(table: pa.Table) -> list[np.ndarray]:
     rest = shared[first == np.arange(len(first))]
     # a seed may have only copies of one segment
     _, numbers, times = np.unique(seeds[rest], return_inverse=True, return_counts=True)
-    rest = rest[times[numbers] > 1]
-    columns = [ids[whole], checks[whole], starts[whole], counts[whole]]
-    if len(rest):
-        own = np.frombuffer(b"".join([text[a:b] for a, b in zip(places[rest].tolist(), (places + sizes)[rest].tolist())]), np.uint8)
-        number = np.repeat(np.arange(len(rest)), counts[rest])
-        offset = np.arange(len(number)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
-        begins = np.cumsum(sizes[rest]) - sizes[rest]
+    rest, numbers = rest[times[numbers] > 1], numbers[times[numbers] > 1]
+    found = []
+    for portion in by_seed(numbers, sizes[rest]):
+        part = rest[portion]
+        own = np.frombuffer(b"".join([text[a:b] for a, b in zip(places[part].tolist(), (places + sizes)[part].tolist())]), np.uint8)
+        number = np.repeat(np.arange(len(part)), counts[part])
+        offset = np.arange(len(number)) - np.repeat(np.cumsum(counts[part]) - counts[part], counts[part])
+        begins = np.cumsum(sizes[part]) - sizes[part]
         gone = np.flatnonzero(repeated_strings(own, begins[number] + offset))
         if len(gone):
-            number, offset = number[gone], offset[gone]
-            found = [ids[rest][number], checks[rest][number], starts[rest][number] + offset, np.ones(len(gone), np.int64)]
-            columns = [np.concatenate(both) for both in zip(columns, merged_runs(found))]
+            number, offset = part[number[gone]], offset[gone]
+            found.append(merged_runs([ids[number], checks[number], starts[number] + offset, np.ones(len(gone), np.int64)]))
+    columns = [ids[whole], checks[whole], starts[whole], counts[whole]]
+    if found:
+        runs = [np.concatenate(each) for each in zip(*found)]
+        order = np.lexsort([runs[2], runs[1], runs[0]])
+        columns = [np.concatenate(both) for both in zip(columns, merged_runs([r[order] for r in runs]))]
     return columns
 
 

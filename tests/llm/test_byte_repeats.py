@@ -86,3 +86,14 @@ def test_shared_and_missing_ids(spark):
     # one of the two different texts with id 5 comes first, and the repeated row stays as it is
     assert got in ([(5, 0, size + 1)] * 2 + [(5, size, size + 1), (99, size, size)], [(5, 0, size + 1), *[(5, size, size + 1)] * 2, (99, size, size)])
     assert b.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_segments_are_sorted_in_portions_that_keep_seeds_together():
+    rng = np.random.default_rng(1)
+    seeds, sizes = rng.integers(0, 500, 5_000), rng.integers(100, 2_000, 5_000)
+    portions = list(b.by_seed(seeds, sizes))
+    assert len(portions) > 3
+    assert sorted(np.concatenate(portions)) == list(range(5_000))
+    assert sum(len(np.unique(seeds[p])) for p in portions) == len(np.unique(seeds))
+    largest_seed = np.bincount(seeds, sizes).max()
+    assert all(sizes[p].sum() < b.SORTED_BYTES + largest_seed and (np.diff(p) > 0).all() for p in portions)
